@@ -168,7 +168,7 @@ def _blocked_plan(queries, corpus, k, query_id, query_vec, corpus_keys, corpus_v
 
     def cell(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
-            return pd.DataFrame({f: [] for f in schema.fieldNames()})
+            return pd.DataFrame(columns=schema.fieldNames())
         keys = [sort_codes(cdf[c].tolist()) for c in corpus_keys]
         qi, rk, ci, dist = search_block(qdf[query_vec].tolist(), cdf[corpus_vec].tolist(), keys, k)
         out = {query_id: qdf[query_id].to_numpy()[qi], "rank": rk.astype(np.int32)}

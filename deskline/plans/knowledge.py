@@ -256,7 +256,7 @@ def approx_hits(queries: DataFrame, chunks: DataFrame, k: int = K_NEIGHBORS, n_l
         out = [[] for _ in range(len(vecs))]
         for a, b in zip(qi, ci):
             out[a].append(int(b))
-        return pd.Series([np.asarray(o, dtype=np.int32) for o in out])
+        return pd.Series(out)
 
     probed = (queries.filter(F.size("embedding") == dim)
               .withColumn("list_id", F.explode(probe(F.col("embedding")))))
@@ -281,7 +281,7 @@ def knn_join_per_list(probed: DataFrame, listed: DataFrame, k: int) -> DataFrame
     def cell(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         cols = ["short_description", "rank", "file_id", "chunk_no", "distance"]
         if qdf.empty or cdf.empty:
-            return pd.DataFrame({c_: [] for c_ in cols})
+            return pd.DataFrame(columns=cols)
         keys = [sort_codes(cdf["file_id"].tolist()), sort_codes(cdf["chunk_no"].tolist())]
         qi, rk, ci, dist = search_block(qdf["embedding"].tolist(), cdf["embedding"].tolist(), keys, k)
         return pd.DataFrame({"short_description": qdf["short_description"].to_numpy()[qi], "rank": rk,

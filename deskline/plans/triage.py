@@ -36,7 +36,8 @@ def answers_per_text(texts: DataFrame, chunks: DataFrame, generator: Generator,
                      queries: DataFrame | None = None) -> DataFrame:
     """Per distinct description: context, prompt, response, error."""
     enc = encoder or default_encoder()
-    distinct = texts.select("short_description").distinct()
+    # A fresh alias keeps this branch's columns distinct from the ticket rows it is joined back to.
+    distinct = texts.select(F.col("short_description").alias("short_description")).distinct()
     if queries is None:
         queries = storage.cut_lineage(embed(spread(distinct), "short_description", enc, "query"))
     hits = retrieve_hits(queries, chunks, k)
