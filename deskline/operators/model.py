@@ -95,20 +95,23 @@ class PriorityModel:
         }
 
 
-def fit_indexers(train: DataFrame, settings: ForestSettings) -> tuple[list[str], StringIndexerModel]:
+def fit_indexers(train: DataFrame, settings: ForestSettings) -> tuple[list[str], list[StringIndexerModel]]:
     """Learn the label order and the category orders from training rows in one pass.
 
     Orders are by descending row count, ties by ascending value.  Categories
-    use 'keep': unseen or null values share one extra index.
+    use 'keep': unseen or null values share one extra index.  One indexer is
+    built per category column from its own order (a single multi-column
+    model rebuilt from label arrays would pad every order to the longest).
     """
     cols = [LABEL_COL, *settings.categorical]
     fitted = StringIndexer(inputCols=cols, outputCols=[f"{c}__order" for c in cols],
                            handleInvalid="keep", stringOrderType="frequencyDesc").fit(train)
     orders = [list(a) for a in fitted.labelsArray]
-    cat_model = StringIndexerModel.from_arrays_of_labels(
-        orders[1:], inputCols=list(settings.categorical), outputCols=settings.index_cols,
-        handleInvalid="keep")
-    return orders[0], cat_model
+    cat_models = [
+        StringIndexerModel.from_labels(order, inputCol=col, outputCol=out, handleInvalid="keep")
+        for col, out, order in zip(settings.categorical, settings.index_cols, orders[1:])
+    ]
+    return orders[0], cat_models
 
 
 def text_stages(settings: ForestSettings) -> list:
@@ -123,9 +126,9 @@ def assembler(settings: ForestSettings) -> VectorAssembler:
                            outputCol="features", handleInvalid="skip")
 
 
-def feature_model(cat_model: StringIndexerModel, settings: ForestSettings) -> PipelineModel:
+def feature_model(cat_models: list[StringIndexerModel], settings: ForestSettings) -> PipelineModel:
     """Fitted stages that turn a clean ticket into its 1,008-slot vector."""
-    return PipelineModel(stages=[cat_model, *text_stages(settings), assembler(settings)])
+    return PipelineModel(stages=[*cat_models, *text_stages(settings), assembler(settings)])
 
 
 def fit_priority_model(train: DataFrame, settings: ForestSettings = ForestSettings()) -> PriorityModel:
@@ -135,14 +138,14 @@ def fit_priority_model(train: DataFrame, settings: ForestSettings = ForestSettin
     shared unseen index), so the fit succeeds however many distinct values a
     categorical field has.
     """
-    labels, cat_model = fit_indexers(train, settings)
-    features = feature_model(cat_model, settings)
+    labels, cat_models = fit_indexers(train, settings)
+    features = feature_model(cat_models, settings)
     label_model = StringIndexerModel.from_labels(labels, inputCol=LABEL_COL, outputCol="label",
                                                  handleInvalid="skip")
     prepared = (features.transform(label_model.transform(train))
                 .select("label", "features")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    max_bins = max([32] + [len(a) + 1 for a in cat_model.labelsArray])
+    max_bins = max([32] + [len(m.labels) + 1 for m in cat_models])
     rf = RandomForestClassifier(featuresCol="features", labelCol="label",
                                 numTrees=settings.num_trees, maxDepth=settings.max_depth,
                                 featureSubsetStrategy=settings.feature_subset_strategy,

@@ -66,9 +66,13 @@ def embedded_chunks(spark: SparkSession, tables_dir: str, encoder: Encoder | Non
             .select(*VECTOR_COLUMNS))
 
 
+# Bumped whenever chunking or the stored vector layout changes.
+INDEX_FORMAT = 1
+
+
 def vector_table_path(spark: SparkSession, tables_dir: str, encoder: Encoder) -> str:
     key = storage.input_fingerprint(tables.kb_files(spark, tables_dir), encoder.name, encoder.dim,
-                                    CHUNK_SIZE, CHUNK_OVERLAP)
+                                    CHUNK_SIZE, CHUNK_OVERLAP, INDEX_FORMAT)
     return storage.work_path(spark, "vector_tables", f"kb-{key}")
 
 

@@ -8,6 +8,7 @@ scoring jobs load the model the last training job saved instead of refitting.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexerModel, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,6 +36,8 @@ from deskline.schema import SPLIT_SEED
 from deskline.sources import tables
 
 DEFAULT_SETTINGS = ForestSettings()
+# Bumped whenever the stored model layout changes, so older models are not reused.
+MODEL_FORMAT = 2
 
 
 def clean_ticket_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def train_test(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED) ->
 
 
 def model_path(spark: SparkSession, tables_dir: str, settings: ForestSettings = DEFAULT_SETTINGS) -> str:
-    key = storage.input_fingerprint(tables.tickets(spark, tables_dir), settings)
+    key = storage.input_fingerprint(tables.tickets(spark, tables_dir), settings, MODEL_FORMAT)
     return storage.work_path(spark, "models", f"priority-{key}")
 
 
@@ -183,10 +186,10 @@ def compare_feature_subset_strategies(spark: SparkSession, tables_dir: str,
 # --- feature views --------------------------------------------------------
 
 
-def _fitted_orders(spark: SparkSession, tables_dir: str) -> tuple[list[str], StringIndexerModel, DataFrame]:
+def _fitted_orders(spark: SparkSession, tables_dir: str) -> tuple[list[str], list[StringIndexerModel], DataFrame]:
     clean = with_split(clean_ticket_rows(spark, tables_dir))
-    labels, cat_model = fit_indexers(clean.filter(F.col("split") == "train"), DEFAULT_SETTINGS)
-    return labels, cat_model, clean
+    labels, cat_models = fit_indexers(clean.filter(F.col("split") == "train"), DEFAULT_SETTINGS)
+    return labels, cat_models, clean
 
 
 def index_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,8 +202,8 @@ def index_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class indexes of the five categorical fields, unseen and null sharing one extra index."""
-    _, cat_model, clean = _fitted_orders(spark, tables_dir)
-    return cat_model.transform(clean).select("number", *DEFAULT_SETTINGS.index_cols)
+    _, cat_models, clean = _fitted_orders(spark, tables_dir)
+    return PipelineModel(stages=cat_models).transform(clean).select("number", *DEFAULT_SETTINGS.index_cols)
 
 
 def decode_priority_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,9 +232,9 @@ def hash_term_frequencies_job(spark: SparkSession, tables_dir: str,
 
 def assemble_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Width, term total and the eight tail slots of each clean row's feature vector."""
-    _, cat_model, clean = _fitted_orders(spark, tables_dir)
+    _, cat_models, clean = _fitted_orders(spark, tables_dir)
     s = DEFAULT_SETTINGS
-    vec = feature_model(cat_model, s).transform(clean).select(
+    vec = feature_model(cat_models, s).transform(clean).select(
         "number", vector_to_array("features").alias("v"))
     tail = [*s.index_cols, *s.numeric]
     first_tail = s.num_hash_features
