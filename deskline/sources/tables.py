@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskline.operators.spread import spread
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -18,12 +20,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw ticket rows as landed from exports: every field as text, plus lineage."""
-    return read_table(spark, tables_dir, "tickets")
+    """Raw ticket rows as landed from exports: every field as text, plus lineage.
+
+    Spread over all task slots when the files hold fewer splits than that
+    (hash of the landing position, so the spread is repeatable).
+    """
+    return spread(read_table(spark, tables_dir, "tickets"), "source_file", "sheet_row")
 
 
 def intake_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "intake_events")
+    return spread(read_table(spark, tables_dir, "intake_events"), "submission_id")
 
 
 def kb_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +41,7 @@ def kb_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "agent_replies")
+    return spread(read_table(spark, tables_dir, "agent_replies"), "reply_id")
 
 
 def ticket_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
