@@ -87,9 +87,18 @@ def cleaned_with_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_tickets(tables.tickets(spark, tables_dir), keep=LINEAGE)
 
 
-def current_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current clean version of every ticket number (no write)."""
-    return upsert.current_rows(upsert.latest_per_number(cleaned_with_lineage(spark, tables_dir)))
+def current_tickets(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The current clean version of every ticket number (no write).
+
+    ``columns`` limits the fields carried through the pick, so the scan reads
+    and cleans only what the caller needs.
+    """
+    cleaned = cleaned_with_lineage(spark, tables_dir)
+    if columns is not None:
+        keep = ["number", *[c for c in columns if c != "number"]]
+        latest = upsert.latest_per_number(cleaned.select(*keep, *LINEAGE))
+        return latest.select(*keep, "loaded_at")
+    return upsert.current_rows(upsert.latest_per_number(cleaned))
 
 
 def upsert_clean_tickets(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -107,26 +107,25 @@ def triage_tickets(spark: SparkSession, tables_dir: str, generator: Generator |
 # --- logged replies ----------------------------------------------------------
 
 
-def score_replies(replies: DataFrame, current: DataFrame) -> DataFrame:
-    """Overlap score of each reply against its ticket's current description."""
-    desc = current.select("number", "short_description")
+def score_replies(replies: DataFrame, current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Overlap score of each reply against its ticket's current description (plus ``carry`` fields)."""
+    desc = current.select("number", "short_description", *carry)
     return (replies.select("reply_id", "number", "model", "response")
             .join(desc, "number", "left")
             .withColumn("faithfulness", overlap_score(F.col("short_description"), F.col("response"))))
 
 
 def score_faithfulness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = score_replies(tables.agent_replies(spark, tables_dir), current_tickets(spark, tables_dir))
+    current = current_tickets(spark, tables_dir, ["short_description"])
+    scored = score_replies(tables.agent_replies(spark, tables_dir), current)
     return scored.select("reply_id", "number", "faithfulness")
 
 
 def faithfulness_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean overlap score per (ticket category, generator model)."""
-    current = current_tickets(spark, tables_dir)
-    scored = score_replies(tables.agent_replies(spark, tables_dir), current)
-    cats = current.select("number", "category")
-    return (scored.join(cats, "number", "left")
-            .withColumn("category", F.coalesce("category", F.lit("Unknown")))
+    current = current_tickets(spark, tables_dir, ["short_description", "category"])
+    scored = score_replies(tables.agent_replies(spark, tables_dir), current, carry=("category",))
+    return (scored.withColumn("category", F.coalesce("category", F.lit("Unknown")))
             .filter(F.col("faithfulness").isNotNull())
             .groupBy("category", "model")
             .agg(F.count("*").alias("n_scored"), F.avg("faithfulness").alias("mean_faithfulness")))
