@@ -160,10 +160,10 @@ def _blocked_plan(queries, corpus, k, query_id, query_vec, corpus_keys, corpus_v
     n_cb = max(1, math.ceil(n_corpus / corpus_block_rows))
     n_qb = max(1, math.ceil(n_queries / query_block_rows))
     q = (queries.select(query_id, query_vec)
-         .withColumn("_qb", F.pmod(F.xxhash64(query_id), F.lit(n_qb)))
+         .withColumn("_qb", F.pmod(F.xxhash64(query_id), F.lit(n_qb)).cast("int"))
          .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(n_cb - 1)))))
     c = (corpus.select(*corpus_keys, corpus_vec)
-         .withColumn("_cb", F.pmod(F.xxhash64(*corpus_keys), F.lit(n_cb)))
+         .withColumn("_cb", F.pmod(F.xxhash64(*corpus_keys), F.lit(n_cb)).cast("int"))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))))
 
     def cell(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
@@ -177,6 +177,7 @@ def _blocked_plan(queries, corpus, k, query_id, query_vec, corpus_keys, corpus_v
         out["distance"] = dist
         return pd.DataFrame(out, columns=schema.fieldNames())
 
+    # Block ids are ints on both sides: cogroup keys of different types would hash apart.
     partial = (q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(cell, schema))
     if n_cb == 1:
         return partial

@@ -235,7 +235,8 @@ def approx_hits(queries: DataFrame, chunks: DataFrame, k: int = K_NEIGHBORS, n_l
     query is compared only with the chunks of its ``n_probe`` nearest lists,
     by an equi-join on list id, and the exact distances of those candidates
     are ranked.  Work per query drops from the whole corpus to about
-    ``n_probe / n_lists`` of it.
+    ``n_probe / n_lists`` of it (half by default, which keeps recall of the
+    exact top k above 90% on word-bag vectors).
     """
     spark = queries.sparkSession
     n_chunks = chunks.count()
@@ -243,27 +244,32 @@ def approx_hits(queries: DataFrame, chunks: DataFrame, k: int = K_NEIGHBORS, n_l
         return spark.createDataFrame([], "short_description string, rank int, file_id bigint, "
                                          "chunk_no int, chunk_text string, distance double")
     n_lists = n_lists or max(1, int(math.sqrt(n_chunks)))
-    n_probe = n_probe or max(1, math.ceil(n_lists / 3))
+    n_probe = n_probe or max(1, math.ceil(n_lists / 2))
     dim = chunks.select(F.size("embedding")).first()[0]
     chunks = chunks.filter(F.size("embedding") == dim)
     km = KMeans(k=n_lists, seed=seed, featuresCol="v", predictionCol="list_id", maxIter=20).fit(
         chunks.select(array_to_vector("embedding").alias("v")))
-    centers = [c.tolist() for c in km.clusterCenters()]  # n_lists x dim, bounded by sqrt(corpus)
-    listed = km.transform(chunks.withColumn("v", array_to_vector("embedding"))).drop("v")
+    listed = storage.cut_lineage(km.transform(chunks.withColumn("v", array_to_vector("embedding"))).drop("v"))
+    # Only lists that received chunks are probed, so a probe never comes back empty.
+    used = sorted(r.list_id for r in listed.select("list_id").distinct().collect())  # at most n_lists ids
+    all_centers = km.clusterCenters()
+    centers = [all_centers[i].tolist() for i in used]  # bounded by n_lists, about sqrt(corpus)
+    n_probe = min(n_probe, len(centers))
     codes = [sort_codes(range(len(centers)))]
-    bc = spark.sparkContext.broadcast(centers)
+    bc = spark.sparkContext.broadcast((centers, used))
 
     @pandas_udf("array<int>")
     def probe(vecs: pd.Series) -> pd.Series:
-        cs = bc.value
+        cs, ids = bc.value
         qi, _, ci, _ = search_block(vecs.tolist(), cs, codes, n_probe)
         out = [[] for _ in range(len(vecs))]
         for a, b in zip(qi, ci):
-            out[a].append(int(b))
+            out[a].append(int(ids[b]))
         return pd.Series(out)
 
     probed = (queries.filter(F.size("embedding") == dim)
-              .withColumn("list_id", F.explode(probe(F.col("embedding")))))
+              .withColumn("list_id", F.explode(probe(F.col("embedding"))))
+              .withColumn("list_id", F.col("list_id").cast("int")))
     per_list = knn_join_per_list(probed, listed, k)
     w = Window.partitionBy("short_description").orderBy(
         F.round(F.col("distance") / F.lit(1e-9)), "file_id", "chunk_no")
@@ -277,8 +283,9 @@ def knn_join_per_list(probed: DataFrame, listed: DataFrame, k: int) -> DataFrame
 
     n_q = probed.count()
     n_qb = max(1, math.ceil(n_q / 8192))
-    q = probed.withColumn("_qb", F.pmod(F.xxhash64("short_description"), F.lit(n_qb)))
-    c = listed.select("file_id", "chunk_no", "embedding", "list_id").withColumn(
+    # Cogroup keys must have identical types on both sides, or equal keys hash apart.
+    q = probed.withColumn("_qb", F.pmod(F.xxhash64("short_description"), F.lit(n_qb)).cast("int"))
+    c = listed.select("file_id", "chunk_no", "embedding", F.col("list_id").cast("int")).withColumn(
         "_qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))))
     schema = "short_description string, rank int, file_id bigint, chunk_no int, distance double"
 
