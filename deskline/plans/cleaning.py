@@ -138,8 +138,16 @@ def workbook_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_workbooks(spark: SparkSession, tables_dir: str, raw_table: str | None = None) -> DataFrame:
-    """Land every workbook as raw ticket rows and append them to the raw ticket table."""
+    """Land every workbook as raw ticket rows and append them to the raw ticket table.
+
+    Rows already landed (same source file and sheet row) are not appended
+    again, so a rerun over the same uploads adds nothing.
+    """
     landed = storage.cut_lineage(workbooks.land_workbooks(tables.ticket_workbooks(spark, tables_dir)))
     raw_table = raw_table or storage.work_path(spark, "raw_tickets_from_workbooks")
-    workbooks.with_upload_lineage(landed).write.mode("append").parquet(raw_table)
+    fresh = landed
+    existing = storage.try_read_parquet(spark, raw_table)
+    if existing is not None:
+        fresh = landed.join(existing.select("source_file", "sheet_row"), ["source_file", "sheet_row"], "left_anti")
+    workbooks.with_upload_lineage(fresh).write.mode("append").parquet(raw_table)
     return landed

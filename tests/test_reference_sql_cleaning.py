@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from deskline.plans import cleaning, cleaning_sql as sql, triage
 from tests.compare import assert_same_rows
+from tests.conftest import duck_for
 
 CASES = {
     "clean_currency": (cleaning.clean_currency_job, sql.CLEAN_CURRENCY_SQL),
@@ -31,3 +34,11 @@ CASES = {
 def test_matches_reference_sql(name, spark, sf01, duck01):
     job, query = CASES[name]
     assert_same_rows(job(spark, sf01), duck01.execute(query).df())
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(name, spark, data_root):
+    """The same on the small tables with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    job, query = CASES[name]
+    assert_same_rows(job(spark, odd), duck_for(odd).execute(query).df())

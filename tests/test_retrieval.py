@@ -131,3 +131,17 @@ def test_context_and_prompt(spark):
     assert rows[1].p == DEFAULT_TEMPLATE.replace("{context}", "").replace("{issue}", "")
     custom = df.select(render_prompt(F.col("c"), F.col("i"), "{issue}|{context}").alias("p")).first().p
     assert custom == "has {context} and %s|ctx {issue}"
+
+
+def test_salted_join_keeps_every_row(spark):
+    from deskline.operators.joins import salted_lookup_join
+
+    big = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1), ("none", 2)],
+                                "k string, v int")
+    lookup = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, w string")
+    out = salted_lookup_join(big, lookup, ["k"], salts=8, hot_rows=100)
+    rows = out.collect()
+    assert len(rows) == 502
+    assert sum(1 for r in rows if r.w == "H") == 500 and [r.w for r in rows if r.k == "none"] == [None]
+    plain = big.join(lookup, "k", "left")
+    assert out.exceptAll(plain.select(*out.columns)).count() == 0
