@@ -48,13 +48,9 @@ def conform_tickets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.conform_tickets(tables.tickets(spark, tables_dir))
 
 
-def clean_table_path(spark: SparkSession) -> str:
-    return storage.work_path(spark, "clean_tickets")
-
-
 def clean_tickets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the landed ticket table and write it, replacing the previous clean table."""
-    path = clean_table_path(spark)
+    path = storage.output_path(spark, "clean_tickets", tables_dir)
     clean_ticket_rows(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -78,7 +74,7 @@ def ticket_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Faulty landed rows with their faulty fields, written beside the clean table."""
-    path = storage.work_path(spark, "quarantine_tickets")
+    path = storage.output_path(spark, "quarantine_tickets", tables_dir)
     quality.quarantine(tables.tickets(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -113,7 +109,7 @@ def score_all_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = priority_model(spark, tables_dir)
     scored = model.transform(current_tickets(spark, tables_dir)).select(
         "number", "state", "priority", "predicted_priority")
-    path = storage.work_path(spark, "ticket_scores")
+    path = storage.output_path(spark, "ticket_scores", tables_dir)
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -144,7 +140,7 @@ def read_workbooks(spark: SparkSession, tables_dir: str, raw_table: str | None =
     again, so a rerun over the same uploads adds nothing.
     """
     landed = storage.cut_lineage(workbooks.land_workbooks(tables.ticket_workbooks(spark, tables_dir)))
-    raw_table = raw_table or storage.work_path(spark, "raw_tickets_from_workbooks")
+    raw_table = raw_table or storage.output_path(spark, "raw_tickets_from_workbooks", tables_dir)
     fresh = landed
     existing = storage.try_read_parquet(spark, raw_table)
     if existing is not None:

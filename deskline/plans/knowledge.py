@@ -100,7 +100,7 @@ def read_vector_table_job(spark: SparkSession, tables_dir: str, encoder: str = S
                           dim: int = STORED_DIM) -> DataFrame:
     """Stored chunk vectors usable with the query encoder; others go to a rejects table."""
     ok = read_vector_table(spark, tables.kb_vectors(spark, tables_dir), encoder, dim,
-                           rejects_path=storage.work_path(spark, "vector_rejects"))
+                           rejects_path=storage.output_path(spark, "vector_rejects", tables_dir))
     return ok.select("chunk_id", "file_id", "path", "chunk_no", "chunk_text", "embedding")
 
 
@@ -173,7 +173,7 @@ def refresh_knowledge_index(spark: SparkSession, tables_dir: str, encoder: Encod
     """
     enc = encoder or HashedTokenEncoder(dim=STORED_DIM, name=STORED_ENCODER)
     status = index_status(spark, tables_dir, enc.name, enc.dim)
-    target = target or storage.work_path(spark, "vector_tables", "refreshed")
+    target = target or storage.output_path(spark, "refreshed_vectors", tables_dir)
     keep_ids = status.filter(F.col("status") == "current").select("file_id")
     redo_ids = status.filter(F.col("status").isin("missing", "moved", "encoder", "stale")).select("file_id")
     n_changed = status.filter(F.col("status") != "current").limit(1).count()

@@ -99,7 +99,7 @@ def triage_tickets(spark: SparkSession, tables_dir: str, generator: Generator |
     out = triage(clean, model, chunks, generator or default_generator(), enc).select(
         "number", "contact_type", "category", "short_description", "regulatory_risk",
         "predicted_priority", "response", "faithfulness")
-    path = storage.work_path(spark, "triage_results")
+    path = storage.output_path(spark, "triage_results", tables_dir)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -217,4 +217,4 @@ def triage_intake_batch(spark: SparkSession, tables_dir: str, generator: Generat
     chunks = knowledge_index(spark, tables_dir)
     subs = dedupe_intake_submissions(spark, tables_dir)
     return triage_submissions(subs, model, chunks, generator or default_generator(),
-                              quarantine_path=storage.work_path(spark, "intake_quarantine"))
+                              quarantine_path=storage.output_path(spark, "intake_quarantine", tables_dir))

@@ -51,6 +51,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), _WORK_SUBDIR, *parts])
 
 
+def output_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The stable location of a job's output table for one set of landed tables."""
+    return work_path(spark, name, fingerprint(tables_dir.rstrip("/")))
+
+
 def new_run_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, never used before."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
