@@ -121,14 +121,24 @@ def duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("file_id", "path", "group_size", "keeper"))
 
 
+def current_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current documents with their last change time: file_id, path, text, modified_at."""
+    listing = tables.kb_files(spark, tables_dir)
+    docs = documents_from_listing(listing)
+    return docs.join(listing.select("file_id", "modified_at"), "file_id", "left")
+
+
 def index_status(spark: SparkSession, tables_dir: str, encoder: str = STORED_ENCODER,
-                 dim: int = STORED_DIM) -> DataFrame:
-    """Per file id of the knowledge base or the stored vectors: status, path, n_chunks."""
-    docs = documents_from_listing(tables.kb_files(spark, tables_dir).withColumnRenamed("path", "path")) \
-        .select("file_id", F.col("path").alias("doc_path"))
-    mod = tables.kb_files(spark, tables_dir).select("file_id", "modified_at")
-    docs = docs.join(mod, "file_id", "left").withColumn("is_doc", F.lit(True))
-    vec = tables.kb_vectors(spark, tables_dir).select(
+                 dim: int = STORED_DIM, vectors: DataFrame | None = None) -> DataFrame:
+    """Per file id of the knowledge base or the stored vectors: status, path, n_chunks.
+
+    ``vectors`` is the stored vector table to judge (the landed one by default).
+    """
+    docs = (current_documents(spark, tables_dir)
+            .select("file_id", F.col("path").alias("doc_path"), "modified_at")
+            .withColumn("is_doc", F.lit(True)))
+    stored = vectors if vectors is not None else tables.kb_vectors(spark, tables_dir)
+    vec = stored.select(
         "file_id", F.col("path").alias("vec_path"), "encoder", "dim", "embedding", "indexed_at")
     joined = vec.join(docs, "file_id", "full")
     bad_vector = (F.col("encoder") != F.lit(encoder)) | (F.col("dim") != F.lit(dim)) | \
@@ -166,28 +176,39 @@ def refresh_knowledge_index(spark: SparkSession, tables_dir: str, encoder: Encod
                             target: str | None = None) -> DataFrame:
     """Bring the stored vectors up to date, re-embedding only files that changed.
 
-    Files whose status is 'current' keep their rows unchanged; other current
-    documents are chunked and embedded again with ``encoder``; rows of files
-    no longer in the knowledge base vanish.  Nothing is written when every
-    file is current and none was removed.
+    The state judged is the table at ``target`` once it exists, else the
+    landed vector table.  Files whose status is 'current' keep their rows
+    unchanged; other current documents are chunked and embedded again with
+    ``encoder`` (stamped with the time of this run); rows of files no longer
+    in the knowledge base vanish.  When every file is current and none was
+    removed, nothing is written.
     """
     enc = encoder or HashedTokenEncoder(dim=STORED_DIM, name=STORED_ENCODER)
-    status = index_status(spark, tables_dir, enc.name, enc.dim)
     target = target or storage.output_path(spark, "refreshed_vectors", tables_dir)
+    existing = storage.try_read_parquet(spark, target)
+    state = existing if existing is not None else tables.kb_vectors(spark, tables_dir)
+    status = index_status(spark, tables_dir, enc.name, enc.dim, vectors=state)
+    # An empty document has no chunks; 'missing' is its settled state, not work to do.
+    empty = read_documents(spark, tables_dir).filter(F.col("text") == "").select("file_id", F.lit(True).alias("empty"))
+    status = storage.cut_lineage(
+        status.join(empty, "file_id", "left")
+        .filter(~((F.col("status") == "missing") & F.coalesce(F.col("empty"), F.lit(False))))
+        .drop("empty"))
+    if existing is not None and status.filter(F.col("status") != "current").isEmpty():
+        return existing.select(*VECTOR_COLUMNS)
     keep_ids = status.filter(F.col("status") == "current").select("file_id")
     redo_ids = status.filter(F.col("status").isin("missing", "moved", "encoder", "stale")).select("file_id")
-    n_changed = status.filter(F.col("status") != "current").limit(1).count()
-    kept = (tables.kb_vectors(spark, tables_dir).join(keep_ids, "file_id", "left_semi")
-            .select(*VECTOR_COLUMNS))
+    kept = state.join(keep_ids, "file_id", "left_semi").select(*VECTOR_COLUMNS, "indexed_at")
     docs = read_documents(spark, tables_dir).join(redo_ids, "file_id", "left_semi")
-    fresh = (chunk_documents(spread(docs, "file_id"), CHUNK_SIZE, CHUNK_OVERLAP, keep=("path",)))
+    fresh = chunk_documents(spread(docs, "file_id"), CHUNK_SIZE, CHUNK_OVERLAP, keep=("path",))
     fresh = (embed(fresh, "chunk_text", enc, "document")
              .withColumn("encoder", F.lit(enc.name)).withColumn("dim", F.lit(enc.dim).cast("int"))
-             .select(*VECTOR_COLUMNS))
-    existing = storage.try_read_parquet(spark, target)
-    if existing is not None and n_changed == 0:
-        return existing
-    return write_vector_table(kept.unionByName(fresh), target)
+             .withColumn("indexed_at", F.current_timestamp())
+             .select(*VECTOR_COLUMNS, "indexed_at"))
+    # The new state is materialized first: the target may be the table it was read from.
+    new_state = storage.cut_lineage(kept.unionByName(fresh))
+    new_state.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(*VECTOR_COLUMNS)
 
 
 def refresh_knowledge_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:

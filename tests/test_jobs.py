@@ -241,3 +241,19 @@ def test_stream_clean_restart_neither_loses_nor_repeats(spark, sf001):
     want = clean_tickets(raw)
     assert got.count() == raw.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_refresh_rewrites_only_when_files_change(spark, sf001):
+    from deskline.plans import knowledge
+
+    target = storage.new_run_path(spark, "refresh-test")
+    first = knowledge.refresh_knowledge_index(spark, sf001, target=target)
+    status = knowledge.index_status(spark, sf001)
+    current = {r.file_id for r in status.filter("status = 'current'").collect()}
+    docs = {r.file_id for r in knowledge.read_documents(spark, sf001).filter("text <> ''").collect()}
+    got_files = {r.file_id for r in first.select("file_id").distinct().collect()}
+    assert current <= got_files <= docs | current
+    stamp = os.path.getmtime(target.replace("file:", ""))
+    again = knowledge.refresh_knowledge_index(spark, sf001, target=target)
+    assert os.path.getmtime(target.replace("file:", "")) == stamp
+    assert again.count() == first.count()
