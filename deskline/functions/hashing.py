@@ -73,6 +73,9 @@ def term_bucket_value(term: str, num_buckets: int, seed: int = 42) -> int:
 
 def term_bucket(term: Column, num_buckets: int) -> Column:
     """Bucket of each term, computed on Arrow batches with a per-batch memo."""
+    from deskline.workers import ship_package
+
+    ship_package()
 
     @pandas_udf("int")
     def _bucket(terms: pd.Series) -> pd.Series:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from deskline.schema import CHUNK_OVERLAP, CHUNK_SIZE
+from deskline.workers import ship_package
 
 SEPARATORS = ("\n\n", "\n", " ", "")
 
@@ -98,6 +99,7 @@ def split_text(text: str | None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OV
 
 def chunk_texts(text, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP):
     """Column of chunk arrays, computed on Arrow batches."""
+    ship_package()
 
     @pandas_udf("array<string>")
     def _chunks(texts: pd.Series) -> pd.Series:

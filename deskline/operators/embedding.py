@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from deskline.schema import DEFAULT_DIM, DEFAULT_ENCODER
+from deskline.workers import ship_package
 
 
 class Encoder(Protocol):
@@ -67,6 +68,7 @@ def embedding_column(text: Column, encoder: Encoder | None = None, kind: str = "
     """Vector of each text as ``array<float>``; null text gives null."""
     enc = encoder or default_encoder()
     width = enc.dim
+    ship_package()
 
     @pandas_udf("array<float>")
     def _embed(texts: pd.Series) -> pd.Series:

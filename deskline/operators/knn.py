@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from deskline.workers import ship_package
+
 TIE_TOLERANCE = 1e-9
 _SUB_BATCH = 512
 
@@ -120,6 +122,7 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int, *, query_id: str, qu
     the corpus keys.  Queries with no comparable corpus vector give no rows.
     """
     spark = queries.sparkSession
+    ship_package(spark)
     schema = _result_schema(queries, query_id, corpus, corpus_keys)
     n_corpus, size = corpus_bytes(corpus, corpus_vec)
     if n_corpus == 0:

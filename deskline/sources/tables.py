@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskline.operators.spread import spread
+from deskline.workers import ship_package
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -16,6 +17,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from deskline.schema import TICKET_FIELDS
+from deskline.workers import ship_package
 
 # Cell texts read as missing.
 DEFAULT_NULL_VALUES = ("", "#N/A", "N/A", "NULL", "NaN", "n/a", "nan", "null")
@@ -200,6 +201,7 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _spread_files(workbooks: DataFrame) -> DataFrame:
+    ship_package(workbooks.sparkSession)
     slots = workbooks.sparkSession.sparkContext.defaultParallelism
     return workbooks.select("path", "content").repartition(slots, "path")
 
