@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskline.functions.numbers import is_blank, parse_count, parse_money, parse_number
+from deskline.functions.numbers import parse_count, parse_money, parse_number, trim_ws
 from deskline.functions.timestamps import parse_created
 from deskline.schema import FIELD_DOMAINS, TICKET_FIELDS
 
@@ -32,12 +32,21 @@ def _raw(name: str) -> Column:
     return F.col(name).cast("string")
 
 
+def _trimmed(name: str) -> Column:
+    return F.col(f"__t_{name}")
+
+
+def with_trimmed(df: DataFrame, fields: list[str] = TICKET_FIELDS) -> DataFrame:
+    """Add each field's trimmed text once, so later checks do not trim again."""
+    return df.withColumns({f"__t_{f}": trim_ws(_raw(f)) for f in fields})
+
+
 def null_check(name: str) -> Column:
     return _raw(name).isNull()
 
 
 def blank_check(name: str) -> Column:
-    return is_blank(_raw(name))
+    return _raw(name).isNotNull() & (_trimmed(name) == F.lit(""))
 
 
 def bad_check(name: str) -> Column:
@@ -45,8 +54,7 @@ def bad_check(name: str) -> Column:
     reader = _READERS.get(name)
     if reader is None:
         return F.lit(False)
-    c = _raw(name)
-    return c.isNotNull() & ~is_blank(c) & reader(c).isNull()
+    return _raw(name).isNotNull() & (_trimmed(name) != F.lit("")) & reader(_raw(name)).isNull()
 
 
 def off_list_check(name: str) -> Column:
@@ -55,17 +63,21 @@ def off_list_check(name: str) -> Column:
     if domain is None:
         return F.lit(False)
     c = _raw(name)
-    return c.isNotNull() & ~is_blank(c) & ~c.isin(list(domain))
+    return c.isNotNull() & (_trimmed(name) != F.lit("")) & ~c.isin(list(domain))
+
+
+_CHECKS = (("null", null_check), ("blank", blank_check), ("bad", bad_check), ("off", off_list_check))
 
 
 def quality_report(df: DataFrame) -> DataFrame:
-    """One row per ticket field: n_rows, n_null, n_blank, n_bad, n_off_list."""
-    aggs = [F.count("*").alias("n_rows")]
-    for f in TICKET_FIELDS:
-        for kind, check in (("null", null_check), ("blank", blank_check), ("bad", bad_check),
-                            ("off", off_list_check)):
-            aggs.append(F.sum(F.when(check(f), 1).otherwise(0)).alias(f"{f}__{kind}"))
-    wide = df.agg(*aggs)
+    """One row per ticket field: n_rows, n_null, n_blank, n_bad, n_off_list.
+
+    Flags are computed in one projection (each field trimmed once), then
+    summed in one aggregation: partial sums per task, one tiny shuffle.
+    """
+    flags = with_trimmed(df).select(
+        *[check(f).cast("int").alias(f"{f}__{kind}") for f in TICKET_FIELDS for kind, check in _CHECKS])
+    wide = flags.agg(F.count("*").alias("n_rows"), *[F.sum(c).alias(c) for c in flags.columns])
     rows = [F.struct(F.lit(f).alias("field"),
                      F.col(f"{f}__null").alias("n_null"), F.col(f"{f}__blank").alias("n_blank"),
                      F.col(f"{f}__bad").alias("n_bad"), F.col(f"{f}__off").alias("n_off_list"))
@@ -86,12 +98,12 @@ def fault_check(name: str) -> Column:
 
 
 def problems(fields: list[str] = TICKET_FIELDS) -> Column:
-    """Names of the faulty fields of a row, in table order."""
+    """Names of the faulty fields of a row, in table order (needs :func:`with_trimmed` first)."""
     return F.filter(F.array(*[F.when(fault_check(f), F.lit(f)) for f in fields]), lambda x: x.isNotNull())
 
 
 def quarantine(df: DataFrame) -> DataFrame:
     """Faulty rows, once per (source_file, sheet_row), with their faulty fields."""
-    flagged = df.withColumn("problems", problems()).filter(F.size("problems") > 0)
+    flagged = with_trimmed(df).withColumn("problems", problems()).filter(F.size("problems") > 0)
     return (flagged.dropDuplicates(["source_file", "sheet_row"])
             .select("source_file", "sheet_row", "number", "problems"))

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from deskline import storage
 from deskline.functions.text import overlap_score
 from deskline.operators.embedding import Encoder, default_encoder, embed
 from deskline.operators.generation import ContextExcerptGenerator, Generator, generate_responses
 from deskline.operators.intake import CHECKED_FIELDS, complete_to_ticket, dedupe_submissions, validate
-from deskline.operators.joins import salted_lookup_join
+from deskline.operators.joins import default_hot_rows, salted_lookup_join
 from deskline.operators.model import PriorityModel
 from deskline.operators.prompts import DEFAULT_TEMPLATE, build_context, render_prompt, render_prompts
 from deskline.operators.spread import spread
@@ -53,7 +54,8 @@ def triage(tickets: DataFrame, model: PriorityModel, chunks: DataFrame, generato
     """Clean ticket rows with predicted_priority, context, prompt, response, error and faithfulness."""
     predicted = model.transform(tickets).drop("prediction")
     per_text = answers_per_text(tickets, chunks, generator, encoder)
-    joined = salted_lookup_join(predicted, per_text, ["short_description"])
+    hot_rows = default_hot_rows(tickets.select("short_description"))
+    joined = salted_lookup_join(predicted, per_text, ["short_description"], hot_rows=hot_rows)
     return joined.withColumn("faithfulness", overlap_score(F.col("short_description"), F.col("response")))
 
 
@@ -95,12 +97,14 @@ def triage_tickets(spark: SparkSession, tables_dir: str, generator: Generator |
     enc = default_encoder()
     model = priority_model(spark, tables_dir)
     chunks = knowledge_index(spark, tables_dir, enc)
-    clean = clean_ticket_rows(spark, tables_dir)
+    # Read three times (scoring, distinct texts, hot-key count): kept for the job, spilled to disk if needed.
+    clean = clean_ticket_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     out = triage(clean, model, chunks, generator or default_generator(), enc).select(
         "number", "contact_type", "category", "short_description", "regulatory_risk",
         "predicted_priority", "response", "faithfulness")
     path = storage.output_path(spark, "triage_results", tables_dir)
     out.write.mode("overwrite").parquet(path)
+    clean.unpersist()
     return spark.read.parquet(path)
 
 
