@@ -200,10 +200,16 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=INVENTORY_SCHEMA.fieldNames())
 
 
+FILES_PER_PARTITION = 16
+
+
 def _spread_files(workbooks: DataFrame) -> DataFrame:
+    """One partition per few files, so an Arrow batch never holds more than a few workbooks."""
     ship_package(workbooks.sparkSession)
     slots = workbooks.sparkSession.sparkContext.defaultParallelism
-    return workbooks.select("path", "content").repartition(slots, "path")
+    n_files = workbooks.count()
+    parts = max(slots, -(-n_files // FILES_PER_PARTITION))
+    return workbooks.select("path", "content").repartition(parts, "path")
 
 
 def land_workbooks(workbooks: DataFrame, null_values: tuple[str, ...] = DEFAULT_NULL_VALUES) -> DataFrame:

@@ -257,3 +257,15 @@ def test_refresh_rewrites_only_when_files_change(spark, sf001):
     again = knowledge.refresh_knowledge_index(spark, sf001, target=target)
     assert os.path.getmtime(target.replace("file:", "")) == stamp
     assert again.count() == first.count()
+
+
+def test_workbook_rows_match_inventory(spark, sf01):
+    from deskline.plans import cleaning
+
+    inv = cleaning.workbook_inventory(spark, sf01).collect()
+    landed = cleaning.read_workbooks(spark, sf01, raw_table=storage.new_run_path(spark, "raw-test"))
+    assert landed.count() == sum(r.n_rows for r in inv)
+    assert landed.select("source_file", "sheet_row").distinct().count() == landed.count()
+    # Dates arrive as day serials and leave as text the cleaner can read.
+    created = landed.filter(F.col("sys_created_on").isNotNull()).select("sys_created_on").limit(50).collect()
+    assert any(r.sys_created_on[:2] == "20" for r in created)
