@@ -43,8 +43,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, n_buckets: i
     incoming = batch.select(*cols).withColumn("bucket", _bucket(n_buckets))
     stored = storage.try_read_parquet(spark, target)
     if stored is not None:
-        touched = incoming.select("bucket").distinct()
-        old = stored.join(F.broadcast(touched), "bucket", "left_semi").select(*cols, "bucket")
+        # At most n_buckets small ints: a static filter, so only touched partitions are scanned.
+        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+        old = stored.filter(F.col("bucket").isin(touched)).select(*cols, "bucket")
         incoming = incoming.unionByName(old)
     merged = latest_per_number(incoming.drop("bucket")).withColumn("bucket", _bucket(n_buckets))
     merged = storage.cut_lineage(merged)

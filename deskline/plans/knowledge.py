@@ -138,11 +138,12 @@ def index_status(spark: SparkSession, tables_dir: str, encoder: str = STORED_ENC
             .select("file_id", F.col("path").alias("doc_path"), "modified_at")
             .withColumn("is_doc", F.lit(True)))
     stored = vectors if vectors is not None else tables.kb_vectors(spark, tables_dir)
-    vec = stored.select(
-        "file_id", F.col("path").alias("vec_path"), "encoder", "dim", "embedding", "indexed_at")
-    joined = vec.join(docs, "file_id", "full")
-    bad_vector = (F.col("encoder") != F.lit(encoder)) | (F.col("dim") != F.lit(dim)) | \
+    # The vector check is reduced to a flag before the join, so vectors never cross the shuffle.
+    unusable = (F.col("encoder") != F.lit(encoder)) | (F.col("dim") != F.lit(dim)) | \
         F.col("embedding").isNull() | (F.size("embedding") != F.lit(dim))
+    vec = stored.select("file_id", F.col("path").alias("vec_path"), unusable.alias("unusable"), "indexed_at")
+    joined = vec.join(docs, "file_id", "full")
+    bad_vector = F.col("unusable")
     agg = joined.groupBy("file_id").agg(
         F.max(F.coalesce("is_doc", F.lit(False))).alias("is_doc"),
         F.first("doc_path", ignorenulls=True).alias("doc_path"),
