@@ -22,7 +22,8 @@ from deskline import storage
 from deskline.schema import TICKET_FIELDS
 
 ORDER = ["loaded_at", "source_file", "sheet_row"]
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 256
+ROWS_PER_FILE = 2_000_000
 
 
 def latest_per_number(df: DataFrame) -> DataFrame:
@@ -49,7 +50,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, n_buckets: i
         incoming = incoming.unionByName(old)
     merged = latest_per_number(incoming.drop("bucket")).withColumn("bucket", _bucket(n_buckets))
     merged = storage.cut_lineage(merged)
-    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Each touched bucket is written by several tasks when it is large (about
+    # ROWS_PER_FILE rows per file), never by one task per bucket.
+    n_rows = merged.count()
+    files_per_bucket = max(1, -(-n_rows // (n_buckets * ROWS_PER_FILE)))
+    sub = F.pmod(F.xxhash64("number", F.lit("file")), F.lit(files_per_bucket))
+    (merged.repartition(n_buckets * files_per_bucket, "bucket", sub)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
     return spark.read.parquet(target)
 
