@@ -55,7 +55,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, n_buckets: i
     n_rows = merged.count()
     files_per_bucket = max(1, -(-n_rows // (n_buckets * ROWS_PER_FILE)))
     sub = F.pmod(F.xxhash64("number", F.lit("file")), F.lit(files_per_bucket))
-    (merged.repartition(n_buckets * files_per_bucket, "bucket", sub)
+    (merged.repartition("bucket", sub)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
     return spark.read.parquet(target)
