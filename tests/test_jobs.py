@@ -269,3 +269,16 @@ def test_workbook_rows_match_inventory(spark, sf01):
     # Dates arrive as day serials and leave as text the cleaner can read.
     created = landed.filter(F.col("sys_created_on").isNotNull()).select("sys_created_on").limit(50).collect()
     assert any(r.sys_created_on[:2] == "20" for r in created)
+
+
+def test_documents_from_folder(spark):
+    from deskline.sources.documents import documents_from_folder
+
+    root = tempfile.mkdtemp(prefix="kb-", dir="/tmp")
+    os.makedirs(os.path.join(root, "faq"))
+    files = {"faq/a.md": "# A\r\n\r\nQ: x\r\nA: y", "b.md": "plain", "c.txt": "skip", "faq/d.MD": "skip"}
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w", newline="") as fh:
+            fh.write(text)
+    docs = {os.path.basename(r.path): r.text for r in documents_from_folder(spark, root).collect()}
+    assert docs == {"a.md": "# A\n\nQ: x\nA: y", "b.md": "plain"}
