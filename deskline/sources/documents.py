@@ -30,8 +30,8 @@ def documents_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     One row per file via the whole-text reader; the file id is a 64-bit hash
     of the path.  The reader itself skips names starting with '_' or '.'.
     """
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", "*.md").text(folder))
+    raw = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.md")
+           .text(folder, wholetext=True))
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
         F.col("_metadata.file_path").alias("path"),
