@@ -114,6 +114,26 @@ def score_all_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+CLOSED_STATES = ["Resolved", "Closed"]
+
+
+def resolution_hours_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolution hours of resolved or closed tickets (current versions) per priority.
+
+    The figures a desk compares with its per-priority service-level targets:
+    closed tickets, mean and longest resolution hours, and how many took more
+    than a day.  States compare exactly, as cleaned.
+    """
+    current = current_tickets(spark, tables_dir, ["priority", "state", "resolution_time_hours"])
+    closed = current.filter(F.col("state").isin(CLOSED_STATES))
+    return closed.groupBy("priority").agg(
+        F.count("*").alias("n_closed"),
+        F.avg("resolution_time_hours").alias("mean_hours"),
+        F.max("resolution_time_hours").alias("max_hours"),
+        F.sum(F.when(F.col("resolution_time_hours") > 24, 1).otherwise(0)).cast("bigint").alias("n_over_24h"),
+    )
+
+
 def dedupe_ticket_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct numbers per exact description (partial aggregates absorb hot texts)."""
     clean = clean_ticket_rows(spark, tables_dir)

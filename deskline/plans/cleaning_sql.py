@@ -218,3 +218,15 @@ SELECT submission_id, number, submitted_at AS sys_created_on, contact_type, CAST
        financial_impact, regulatory_risk
 FROM subs
 """
+
+RESOLUTION_HOURS_BY_PRIORITY_SQL = f"""
+WITH {CLEAN_TICKETS_WITH_LINEAGE_CTE},
+cur AS (
+  SELECT * FROM clean_l
+  QUALIFY row_number() OVER (PARTITION BY number ORDER BY loaded_at DESC, source_file DESC, sheet_row DESC) = 1
+)
+SELECT priority, count(*) AS n_closed, avg(resolution_time_hours) AS mean_hours,
+       max(resolution_time_hours) AS max_hours,
+       count(*) FILTER (WHERE resolution_time_hours > 24) AS n_over_24h
+FROM cur WHERE state IN ('Resolved', 'Closed') GROUP BY priority
+"""

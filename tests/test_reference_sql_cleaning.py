@@ -27,6 +27,7 @@ CASES = {
     "validate_intake": (triage.validate_intake, sql.VALIDATE_INTAKE_SQL),
     "intake_violation_counts": (triage.intake_violation_counts, sql.INTAKE_VIOLATION_COUNTS_SQL),
     "complete_intake": (triage.complete_intake, sql.COMPLETE_INTAKE_SQL),
+    "resolution_hours_by_priority": (cleaning.resolution_hours_by_priority, sql.RESOLUTION_HOURS_BY_PRIORITY_SQL),
 }
 
 
