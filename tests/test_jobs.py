@@ -282,3 +282,40 @@ def test_documents_from_folder(spark):
             fh.write(text)
     docs = {os.path.basename(r.path): r.text for r in documents_from_folder(spark, root).collect()}
     assert docs == {"a.md": "# A\n\nQ: x\nA: y", "b.md": "plain"}
+
+
+def test_answers_stored_before_a_crash_are_not_requested_again(spark):
+    class _LoggingGenerator:
+        """Echoes prompts and logs each call to a file; made up for the test."""
+
+        name = "logged-echo"
+
+        def __init__(self, log: str, crash_after: int | None = None):
+            self.log, self.crash_after = log, crash_after
+
+        def open(self):
+            pass
+
+        def generate(self, prompt):
+            with open(self.log, "a") as fh:
+                fh.write(prompt + "\n")
+            with open(self.log) as fh:
+                n = sum(1 for _ in fh)
+            if self.crash_after is not None and n > self.crash_after:
+                raise SystemExit("made-up worker crash for the test")
+            return prompt
+
+    folder = tempfile.mkdtemp(prefix="gen-log-", dir="/tmp")
+    store = storage.new_run_path(spark, "responses-crash-test")
+    prompts = spark.createDataFrame([(f"prompt {i}",) for i in range(10)], "prompt string")
+    crash_log = os.path.join(folder, "crash.log")
+    with pytest.raises(Exception):
+        generate_responses(prompts, _LoggingGenerator(crash_log, crash_after=5), max_concurrency=1,
+                           store=store, calls_per_write=2).collect()
+    stored = spark.read.parquet(store).select("prompt").distinct().count()
+    assert stored == 4
+    log = os.path.join(folder, "rerun.log")
+    out = generate_responses(prompts, _LoggingGenerator(log), max_concurrency=1, store=store).collect()
+    assert sorted(r.response for r in out) == sorted(f"prompt {i}" for i in range(10))
+    with open(log) as fh:
+        assert len(fh.readlines()) == 6
