@@ -47,35 +47,52 @@ def sort_codes(values: Sequence) -> np.ndarray:
     return codes.astype(np.int64)
 
 
-def _matrix(vectors: Sequence, rows: np.ndarray) -> np.ndarray:
+def _matrix(vectors: Sequence, rows: np.ndarray, dtype=np.float64) -> np.ndarray:
     if len(rows) == 0:
-        return np.zeros((0, 0))
-    return np.vstack([np.asarray(vectors[i], dtype=np.float64) for i in rows])
+        return np.zeros((0, 0), dtype=dtype)
+    return np.vstack([np.asarray(vectors[i], dtype=dtype) for i in rows])
 
 
-def search_block(q_vecs: Sequence, c_vecs: Sequence, c_keys: list[np.ndarray], k: int
+class CorpusBlock:
+    """Corpus vectors grouped by length as compact float32 matrices, with norms and key codes.
+
+    Built once per block (or once on the driver for a broadcast corpus), so
+    each query batch only pays for its own matrix products.
+    """
+
+    def __init__(self, vectors: Sequence, key_codes: list[np.ndarray]):
+        lengths = _lengths(vectors)
+        self.groups: dict[int, tuple] = {}
+        for length in np.unique(lengths[lengths >= 0]):
+            rows = np.nonzero(lengths == length)[0]
+            m = _matrix(vectors, rows, np.float32).reshape(len(rows), int(length))
+            m64 = m.astype(np.float64)
+            self.groups[int(length)] = (rows, m, (m64 * m64).sum(axis=1), [kc[rows] for kc in key_codes])
+
+
+def search_block(q_vecs: Sequence, c_vecs: Sequence | CorpusBlock, c_keys: list[np.ndarray] | None, k: int
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Top k corpus rows for every query of a block.
 
-    ``c_keys`` are integer sort codes of the corpus key columns (see
-    :func:`sort_codes`).  Returns parallel arrays (query position, rank from 1,
-    corpus position, distance).
+    ``c_vecs`` is a list of vectors with ``c_keys`` the integer sort codes of
+    the corpus key columns (see :func:`sort_codes`), or a prepared
+    :class:`CorpusBlock`.  Returns parallel arrays (query position, rank from
+    1, corpus position, distance).
     """
+    block = c_vecs if isinstance(c_vecs, CorpusBlock) else CorpusBlock(c_vecs, c_keys or [])
     q_len = _lengths(q_vecs)
-    c_len = _lengths(c_vecs)
     out_q, out_r, out_c, out_d = [], [], [], []
     for length in np.unique(q_len[q_len >= 0]):
-        q_rows = np.nonzero(q_len == length)[0]
-        c_rows = np.nonzero(c_len == length)[0]
-        if len(c_rows) == 0:
+        group = block.groups.get(int(length))
+        if group is None:
             continue
-        cm = _matrix(c_vecs, c_rows)
-        c_norm = (cm * cm).sum(axis=1)
-        keys = [kk[c_rows] for kk in c_keys]
+        c_rows, cm32, c_norm, keys = group
+        cm = cm32.astype(np.float64)
+        q_rows = np.nonzero(q_len == length)[0]
         kk_n = min(k, len(c_rows))
         for start in range(0, len(q_rows), _SUB_BATCH):
             qr = q_rows[start:start + _SUB_BATCH]
-            qm = _matrix(q_vecs, qr)
+            qm = _matrix(q_vecs, qr).reshape(len(qr), int(length))
             approx = (qm * qm).sum(axis=1)[:, None] + c_norm[None, :] - 2.0 * (qm @ cm.T)
             kth = np.partition(approx, kk_n - 1, axis=1)[:, kk_n - 1]
             for i in range(len(qr)):
@@ -139,15 +156,17 @@ def _broadcast_plan(queries, corpus, k, query_id, query_vec, corpus_keys, corpus
     spark = queries.sparkSession
     # Size was checked by the caller against the broadcast limit.
     table = corpus.select(*corpus_keys, corpus_vec).toArrow()
-    c_vecs = table.column(corpus_vec).to_pylist()
     c_keys = [sort_codes(table.column(c).to_pylist()) for c in corpus_keys]
     key_cols = [table.column(c).to_pylist() for c in corpus_keys]
-    shared = spark.sparkContext.broadcast((c_vecs, c_keys, key_cols))
+    # Shipped as float32 matrices (4 bytes a value), not Python lists.
+    prepared = CorpusBlock(table.column(corpus_vec).to_pylist(), c_keys)
+    del table
+    shared = spark.sparkContext.broadcast((prepared, key_cols))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vecs, keys, kcols = shared.value
+        block, kcols = shared.value
         for b in batches:
-            qi, rk, ci, dist = search_block(b[query_vec].tolist(), vecs, keys, k)
+            qi, rk, ci, dist = search_block(b[query_vec].tolist(), block, None, k)
             out = {query_id: b[query_id].to_numpy()[qi], "rank": rk.astype(np.int32)}
             for name, col in zip(corpus_keys, kcols):
                 out[name] = [col[j] for j in ci]
