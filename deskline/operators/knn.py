@@ -121,16 +121,30 @@ def _result_schema(queries: DataFrame, query_id: str, corpus: DataFrame, corpus_
     )
 
 
-def corpus_bytes(corpus: DataFrame, vec: str) -> tuple[int, int]:
-    """(rows, estimated bytes of the corpus vectors as float64), from one aggregate."""
-    r = corpus.agg(F.count("*").alias("n"), F.sum(F.coalesce(F.size(vec), F.lit(0))).alias("cells")).first()
+def corpus_bytes(corpus: DataFrame, vec: str) -> tuple[int, int, int]:
+    """(rows, estimated bytes of the corpus vectors as float64, widest vector), from one aggregate."""
+    r = corpus.agg(F.count("*").alias("n"), F.sum(F.coalesce(F.size(vec), F.lit(0))).alias("cells"),
+                   F.max(F.size(vec)).alias("width")).first()
     n = int(r["n"] or 0)
-    return n, int(r["cells"] or 0) * 8 + n * 64
+    return n, int(r["cells"] or 0) * 8 + n * 64, max(1, int(r["width"] or 1))
+
+
+BLOCK_BYTES = 128 << 20
+
+
+def block_rows(width: int, block_bytes: int = BLOCK_BYTES) -> int:
+    """Vectors per block so one block of float32 vectors takes about ``block_bytes``.
+
+    Large blocks keep the replication of the blocked plan low: each query
+    row is copied once per corpus block and each corpus row once per query
+    block.
+    """
+    return max(1024, block_bytes // (4 * width))
 
 
 def knn_join(queries: DataFrame, corpus: DataFrame, k: int, *, query_id: str, query_vec: str,
              corpus_keys: list[str], corpus_vec: str, broadcast_bytes: int = 256 << 20,
-             corpus_block_rows: int = 8192, query_block_rows: int = 8192,
+             corpus_block_rows: int | None = None, query_block_rows: int | None = None,
              strategy: str = "auto") -> DataFrame:
     """For each query, its k nearest corpus rows (or all, if fewer), nearest first.
 
@@ -141,7 +155,9 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int, *, query_id: str, qu
     spark = queries.sparkSession
     ship_package(spark)
     schema = _result_schema(queries, query_id, corpus, corpus_keys)
-    n_corpus, size = corpus_bytes(corpus, corpus_vec)
+    n_corpus, size, width = corpus_bytes(corpus, corpus_vec)
+    corpus_block_rows = corpus_block_rows or block_rows(width)
+    query_block_rows = query_block_rows or block_rows(width)
     if n_corpus == 0:
         return spark.createDataFrame([], schema)
     if strategy == "auto":

@@ -14,7 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from deskline import storage
 from deskline.operators.chunking import chunk_documents
 from deskline.operators.embedding import Encoder, HashedTokenEncoder, default_encoder, embed
-from deskline.operators.knn import knn_join, search_block, sort_codes
+from deskline.operators.knn import block_rows, knn_join, search_block, sort_codes
 from deskline.operators.spread import spread
 from deskline.plans.training import clean_ticket_rows
 from deskline.schema import (
@@ -303,7 +303,8 @@ def knn_join_per_list(probed: DataFrame, listed: DataFrame, k: int) -> DataFrame
     """Exact top k within each probed list, one cogroup cell per (list, query block)."""
 
     n_q = probed.count()
-    n_qb = max(1, math.ceil(n_q / 8192))
+    width = max(1, probed.select(F.max(F.size("embedding"))).first()[0] or 1)
+    n_qb = max(1, math.ceil(n_q / block_rows(width)))
     # Cogroup keys must have identical types on both sides, or equal keys hash apart.
     q = probed.withColumn("_qb", F.pmod(F.xxhash64("short_description"), F.lit(n_qb)).cast("int"))
     c = listed.select("file_id", "chunk_no", "embedding", F.col("list_id").cast("int")).withColumn(
