@@ -26,7 +26,13 @@ from deskline.schema import (
 )
 from deskline.sources import tables
 from deskline.sources.documents import documents_from_listing
-from deskline.sources.vectors import VECTOR_COLUMNS, read_vector_table, write_vector_table
+from deskline.sources.vectors import (
+    VECTOR_COLUMNS,
+    read_vector_table,
+    rejection_reason,
+    split_by_encoder,
+    write_vector_table,
+)
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,9 +96,14 @@ def knowledge_index(spark: SparkSession, tables_dir: str, encoder: Encoder | Non
     stored = storage.try_read_parquet(spark, vector_table_path(spark, tables_dir, enc))
     if stored is None:
         stored = build_knowledge_index(spark, tables_dir, enc)
-    if stored.isEmpty():
+    # One pass counts all rows and usable rows; an empty index is valid, a mismatched one is not.
+    counts = stored.agg(F.count("*").alias("n"),
+                        F.count(F.when(rejection_reason(enc.name, enc.dim).isNull(), 1)).alias("ok")).first()
+    if counts["n"] == 0:
         return stored
-    return read_vector_table(spark, stored, enc.name, enc.dim)
+    if counts["ok"] == 0:
+        return read_vector_table(spark, stored, enc.name, enc.dim)
+    return split_by_encoder(stored, enc.name, enc.dim)[0]
 
 
 def read_vector_table_job(spark: SparkSession, tables_dir: str, encoder: str = STORED_ENCODER,

@@ -21,17 +21,21 @@ def write_vector_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def rejection_reason(encoder: str, dim: int):
+    """Why a stored row cannot be used with the query encoder, or null when it can."""
+    return (F.when(F.col("encoder") != F.lit(encoder), F.lit("encoder"))
+            .when(F.col("dim") != F.lit(dim), F.lit("width"))
+            .when(F.col("embedding").isNull(), F.lit("missing vector"))
+            .when(F.size("embedding") != F.lit(dim), F.lit("width")))
+
+
 def split_by_encoder(vectors: DataFrame, encoder: str, dim: int) -> tuple[DataFrame, DataFrame]:
     """(rows usable with the query encoder, rejected rows with a ``reason``).
 
     Usable: same encoder name, same declared width, a non-null vector of that
     width.  Reasons, first that applies: 'encoder', 'width', 'missing vector'.
     """
-    reason = (F.when(F.col("encoder") != F.lit(encoder), F.lit("encoder"))
-              .when(F.col("dim") != F.lit(dim), F.lit("width"))
-              .when(F.col("embedding").isNull(), F.lit("missing vector"))
-              .when(F.size("embedding") != F.lit(dim), F.lit("width")))
-    tagged = vectors.withColumn("reason", reason)
+    tagged = vectors.withColumn("reason", rejection_reason(encoder, dim))
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
