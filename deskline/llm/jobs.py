@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm import decontaminate, simhash
+from deskline.llm import decontaminate, packing, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,3 +24,14 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontaminate.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences of 2,048 tokens: which piece of which document lies where."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"),
+                                  tokenizer_file("word_bpe_49k.json")).drop("ids")
