@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm import decontaminate, packing, simhash
+from deskline.llm import decontaminate, packing, simhash, token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 2,048 tokens: which piece of which document lies where."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"),
                                   tokenizer_file("word_bpe_49k.json")).drop("ids")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 4,096."""
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
