@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm import decontaminate, packing, simhash, token_counts
+from deskline.llm import decontaminate, packing, sharding, simhash, token_counts, topk
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 4,096."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one of 256 training shards that each document goes to, with its bytes to compare their sizes."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
+    return sharding.with_shard(docs, "doc_id", [f"shard-{n:03d}" for n in range(256)])
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    return topk.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
