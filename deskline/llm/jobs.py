@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm import decontaminate, packing, sharding, simhash, token_counts, topk
+from deskline.llm import decontaminate, packing, sharding, simhash, token_counts, topk, url_filter
+
+
+PAGE_RULES = (
+    url_filter.Rule("allow", "org", "/"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +60,8 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others."""
     return topk.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by address rules and the links between hosts."""
+    return url_filter.judge_pages(_table(spark, tables_dir, "pages"), PAGE_RULES)
