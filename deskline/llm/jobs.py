@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm import decontaminate, packing, sharding, simhash, token_counts, topk, url_filter
+from deskline.llm import decontaminate, language_id, packing, sharding, simhash, token_counts, topk, url_filter
 
 
 PAGE_RULES = (
@@ -65,3 +65,15 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page may be used, by address rules and the links between hosts."""
     return url_filter.judge_pages(_table(spark, tables_dir, "pages"), PAGE_RULES)
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training, to measure predictions on."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a fixed quarter of them never serves for training."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return (language_id.identify_languages(docs, ~held_out())
+            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
