@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm import decontaminate, language_id, packing, sharding, simhash, token_counts, topk, url_filter
+from deskline.llm import decontaminate, language_id, license_scan, packing, sharding, simhash, token_counts, topk, url_filter
 
 
 PAGE_RULES = (
@@ -77,3 +77,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     return (language_id.identify_languages(docs, ~held_out())
             .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences stated in every document."""
+    return license_scan.find_licenses(_table(spark, tables_dir, "documents"))
