@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm import decontaminate, language_id, license_scan, packing, sharding, simhash, token_counts, topk, url_filter
+from deskline.llm import decontaminate, language_id, license_scan, packing, passages, sharding, simhash, token_counts, topk, url_filter
 
 
 PAGE_RULES = (
@@ -82,3 +82,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences stated in every document."""
     return license_scan.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes or more that occur elsewhere."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
