@@ -1,20 +1,23 @@
-"""Recursive character chunking of documents.
-
-A document is cut at the coarsest separator it contains (blank line, line
-break, space, else between characters), each separator starting the piece
-after it.  Pieces are packed greedily into chunks of at most ``size``
-characters; when a chunk is emitted, pieces are dropped from its front until
-at most ``overlap`` characters remain and the next piece fits, so overlap is
-made of whole pieces.  A piece of ``size`` or more is cut again with the
-finer separators.  Chunks are stripped and empty ones dropped.
-
-The walk is sequential within one document, so it runs as an Arrow-batched
-Python function per document; documents are spread over tasks by Spark and
-the chunk rows come out through ``posexplode``.
+"""Cutting documents into overlapping chunks at natural breaks.
+
+Chunks are spans of the text.  A stretch is cut before every blank line, or,
+where it has none, before every line break, space or character.  The window
+that becomes the next chunk grows by whole pieces while it fits ``size``; then
+it is given out and its start moves on until what it still holds is at most
+``overlap`` long and the next piece fits.  A piece too long for any window is a
+stretch of its own, cut at the finer breaks.
+
+A text is walked in order, so this runs as an Arrow-batched function per
+document; Spark spreads the documents over tasks.
 """
 
 from __future__ import annotations
 
+import re
+from collections import deque
+from collections.abc import Iterator
+from itertools import pairwise
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,78 +26,39 @@ from pyspark.sql.functions import pandas_udf
 from deskline.schema import CHUNK_OVERLAP, CHUNK_SIZE
 from deskline.workers import ship_package
 
-SEPARATORS = ("\n\n", "\n", " ", "")
-
-
-def _cut(text: str, sep: str) -> list[str]:
-    """Cut before each occurrence of ``sep`` (it leads the next piece); drop empty pieces."""
-    if sep == "":
-        return list(text)
-    pieces = []
-    start = 0
-    pos = text.find(sep, 1 if text.startswith(sep) else 0)
-    while pos != -1:
-        if pos > start:
-            pieces.append(text[start:pos])
-        start = pos
-        pos = text.find(sep, pos + len(sep))
-    pieces.append(text[start:])
-    return [p for p in pieces if p]
-
-
-def _merge(pieces: list[str], size: int, overlap: int) -> list[str]:
-    chunks: list[str] = []
-    buf: list[str] = []
-    total = 0
-    for p in pieces:
-        n = len(p)
-        if buf and total + n > size:
-            chunks.append("".join(buf))
-            while buf and (total > overlap or total + n > size):
-                total -= len(buf.pop(0))
-        buf.append(p)
-        total += n
-    if buf:
-        chunks.append("".join(buf))
-    return chunks
-
-
-def _split(text: str, separators: tuple[str, ...], size: int, overlap: int) -> list[str]:
-    sep = separators[-1]
-    finer: tuple[str, ...] = ()
-    for i, s in enumerate(separators):
-        if s == "":
-            sep = s
-            break
-        if s in text:
-            sep = s
-            finer = separators[i + 1:]
-            break
-    out: list[str] = []
-    good: list[str] = []
-    for piece in _cut(text, sep):
-        if len(piece) < size:
-            good.append(piece)
-            continue
-        if good:
-            out.extend(_merge(good, size, overlap))
-            good = []
-        if finer:
-            out.extend(_split(piece, finer, size, overlap))
+#: From coarse to fine; where none is left, every character is a piece.
+BREAKS = tuple(re.compile(b) for b in ("\n\n", "\n", " "))
+
+
+def chunk_spans(text: str, begin: int, end: int, size: int, overlap: int,
+                breaks: tuple[re.Pattern, ...] = BREAKS) -> Iterator[tuple[int, int]]:
+    """Begin and end of every chunk of ``text[begin:end]``."""
+    while breaks and not breaks[0].search(text, begin, end):
+        breaks = breaks[1:]
+    inner = (m.start() for m in breaks[0].finditer(text, begin, end)) if breaks else range(begin, end)
+    edges = [begin, *(at for at in inner if at > begin), end]
+
+    window: deque[int] = deque()  # where the pieces held so far begin; each ends where the next begins
+    for at, after in pairwise(edges):
+        too_long = after - at >= size
+        if window and (too_long or after - window[0] > size):
+            yield window[0], at
+            while window and (too_long or at - window[0] > overlap or after - window[0] > size):
+                window.popleft()
+        if not too_long:
+            window.append(at)
+        elif breaks:
+            yield from chunk_spans(text, at, after, size, overlap, breaks[1:])
         else:
-            out.append(piece)
-    if good:
-        out.extend(_merge(good, size, overlap))
-    return out
-
-
-def split_text(text: str | None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
-               separators: tuple[str, ...] = SEPARATORS) -> list[str]:
-    """Chunks of one text, in order; empty, blank or missing text gives none."""
-    if not text:
-        return []
-    chunks = (c.strip() for c in _split(text, separators, size, overlap))
-    return [c for c in chunks if c]
+            yield at, after
+    if window:
+        yield window[0], end
+
+
+def split_text(text: str | None, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> list[str]:
+    """Chunks of one text, in order and stripped; empty, blank or missing text gives none."""
+    spans = chunk_spans(text, 0, len(text), size, overlap) if text else ()
+    return [chunk for a, b in spans if (chunk := text[a:b].strip())]
 
 
 def chunk_texts(text, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP):
