@@ -133,7 +133,7 @@ def test_generation_store_calls_each_prompt_once(spark):
     class Failing:
         name = "echo"
 
-        def open(self):
+        def open(self, temperature):
             pass
 
         def generate(self, prompt):
@@ -293,7 +293,7 @@ def test_answers_stored_before_a_crash_are_not_requested_again(spark):
         def __init__(self, log: str, crash_after: int | None = None):
             self.log, self.crash_after = log, crash_after
 
-        def open(self):
+        def open(self, temperature):
             pass
 
         def generate(self, prompt):
