@@ -1,11 +1,9 @@
-"""Hash-based column expressions: the seeded train/test rule and term buckets."""
+"""Hash-based column expressions: the seeded train/test rule."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 
 def md5_prefix_int(text: Column) -> Column:
@@ -21,72 +19,3 @@ def split_bucket(number: Column, seed: int) -> Column:
 def split_label(number: Column, seed: int, train_percent: int = 80) -> Column:
     """'train' for buckets below ``train_percent``, else 'test'."""
     return F.when(split_bucket(number, seed) < F.lit(train_percent), F.lit("train")).otherwise(F.lit("test"))
-
-
-_M32 = 0xFFFFFFFF
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _M32
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """MurmurHash3, x86 32-bit variant, as a signed 32-bit integer.
-
-    This is the published reference algorithm; MLlib's term hashing uses it
-    with seed 42 over the UTF-8 bytes of each term.
-    """
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-    h = seed & _M32
-    n = len(data)
-    nblocks = n // 4
-    for i in range(nblocks):
-        k = int.from_bytes(data[4 * i : 4 * i + 4], "little")
-        k = (k * c1) & _M32
-        k = _rotl(k, 15)
-        k = (k * c2) & _M32
-        h ^= k
-        h = _rotl(h, 13)
-        h = (h * 5 + 0xE6546B64) & _M32
-    k = 0
-    tail = data[nblocks * 4 :]
-    for shift, b in enumerate(tail):
-        k ^= b << (8 * shift)
-    if tail:
-        k = (k * c1) & _M32
-        k = _rotl(k, 15)
-        k = (k * c2) & _M32
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _M32
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _M32
-    h ^= h >> 16
-    return h - (1 << 32) if h >= (1 << 31) else h
-
-
-def term_bucket_value(term: str, num_buckets: int, seed: int = 42) -> int:
-    """Non-negative bucket of one term, as MLlib's HashingTF places it."""
-    return murmur3_32(term.encode("utf-8"), seed) % num_buckets
-
-
-def term_bucket(term: Column, num_buckets: int) -> Column:
-    """Bucket of each term, computed on Arrow batches with a per-batch memo."""
-    from deskline.workers import ship_package
-
-    ship_package()
-
-    @pandas_udf("int")
-    def _bucket(terms: pd.Series) -> pd.Series:
-        memo: dict[str, int] = {}
-        out = []
-        for t in terms:
-            b = memo.get(t)
-            if b is None:
-                b = term_bucket_value(t, num_buckets)
-                memo[t] = b
-            out.append(b)
-        return pd.Series(out, dtype="int32")
-
-    return _bucket(term)

@@ -26,6 +26,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -145,16 +146,19 @@ def block_rows(width: int, block_bytes: int = BLOCK_BYTES) -> int:
 def knn_join(queries: DataFrame, corpus: DataFrame, k: int, *, query_id: str, query_vec: str,
              corpus_keys: list[str], corpus_vec: str, broadcast_bytes: int = 256 << 20,
              corpus_block_rows: int | None = None, query_block_rows: int | None = None,
-             strategy: str = "auto") -> DataFrame:
+             strategy: str = "auto", index: SearchIndex | None = None) -> DataFrame:
     """For each query, its k nearest corpus rows (or all, if fewer), nearest first.
 
     Output columns: ``query_id``, ``rank`` (from 1), the ``corpus_keys`` and
     ``distance`` (squared Euclidean, double).  Ties within 1e-9 are ordered by
     the corpus keys.  Queries with no comparable corpus vector give no rows.
+    An ``index`` of the same corpus, built beforehand, saves collecting it again.
     """
     spark = queries.sparkSession
     ship_package(spark)
     schema = _result_schema(queries, query_id, corpus, corpus_keys)
+    if index is not None:
+        return _broadcast_plan(queries, index, k, query_id, query_vec, corpus_keys, schema)
     n_corpus, size, width = corpus_bytes(corpus, corpus_vec)
     corpus_block_rows = corpus_block_rows or block_rows(width)
     query_block_rows = query_block_rows or block_rows(width)
@@ -163,13 +167,25 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int, *, query_id: str, qu
     if strategy == "auto":
         strategy = "broadcast" if size <= broadcast_bytes else "blocked"
     if strategy == "broadcast":
-        return _broadcast_plan(queries, corpus, k, query_id, query_vec, corpus_keys, corpus_vec, schema)
+        return _broadcast_plan(queries, _broadcast_corpus(corpus, corpus_keys, corpus_vec), k, query_id, query_vec,
+                               corpus_keys, schema)
     return _blocked_plan(queries, corpus, k, query_id, query_vec, corpus_keys, corpus_vec, schema,
                          n_corpus, corpus_block_rows, query_block_rows)
 
 
-def _broadcast_plan(queries, corpus, k, query_id, query_vec, corpus_keys, corpus_vec, schema) -> DataFrame:
-    spark = queries.sparkSession
+#: A corpus held by every executor: its vectors, prepared for search, and its keys.
+SearchIndex = Broadcast
+
+
+def build_index(corpus: DataFrame, corpus_keys: list[str], corpus_vec: str,
+                broadcast_bytes: int = 256 << 20) -> SearchIndex | None:
+    """Send a corpus to all executors for repeated searches; None if it is empty or too large for that."""
+    ship_package(corpus.sparkSession)
+    n, size, _ = corpus_bytes(corpus, corpus_vec)
+    return _broadcast_corpus(corpus, corpus_keys, corpus_vec) if 0 < n and size <= broadcast_bytes else None
+
+
+def _broadcast_corpus(corpus: DataFrame, corpus_keys: list[str], corpus_vec: str) -> SearchIndex:
     # Size was checked by the caller against the broadcast limit.
     table = corpus.select(*corpus_keys, corpus_vec).toArrow()
     c_keys = [sort_codes(table.column(c).to_pylist()) for c in corpus_keys]
@@ -177,8 +193,10 @@ def _broadcast_plan(queries, corpus, k, query_id, query_vec, corpus_keys, corpus
     # Shipped as float32 matrices (4 bytes a value), not Python lists.
     prepared = CorpusBlock(table.column(corpus_vec).to_pylist(), c_keys)
     del table
-    shared = spark.sparkContext.broadcast((prepared, key_cols))
+    return corpus.sparkSession.sparkContext.broadcast((prepared, key_cols))
+
 
+def _broadcast_plan(queries, shared: SearchIndex, k, query_id, query_vec, corpus_keys, schema) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, kcols = shared.value
         for b in batches:

@@ -37,6 +37,7 @@ from deskline.schema import (
 )
 
 LABEL_COL = "priority"
+ROWS_PER_PARTITION = 100_000
 _INTERMEDIATE = ["words", "tf_features", "features", "rawPrediction", "probability"]
 
 
@@ -138,6 +139,10 @@ def fit_priority_model(train: DataFrame, settings: ForestSettings = ForestSettin
     shared unseen index), so the fit succeeds however many distinct values a
     categorical field has.
     """
+    # Trees sample rows by partition and position, so both follow from the rows alone, not from the cluster.
+    used = [LABEL_COL, settings.text, *settings.categorical, *settings.numeric]
+    parts = max(8, -(-train.count() // ROWS_PER_PARTITION))
+    train = train.select(*used).repartition(parts, *used).sortWithinPartitions(*used)
     labels, cat_models = fit_indexers(train, settings)
     features = feature_model(cat_models, settings)
     label_model = StringIndexerModel.from_labels(labels, inputCol=LABEL_COL, outputCol="label",

@@ -15,6 +15,7 @@ from deskline.schema import TICKET_FIELDS
 from deskline.sources import tables, workbooks
 
 LINEAGE = ["loaded_at", "source_file", "sheet_row"]
+WORKBOOK_ROWS = "raw_tickets_from_workbooks"
 
 
 def clean_currency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def current_tickets(spark: SparkSession, tables_dir: str, columns: list[str] | N
 
 def upsert_clean_tickets(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge the cleaned landed rows into the current-version table, keyed by number."""
-    target = target or storage.new_run_path(spark, "current_tickets")
+    target = target or storage.output_path(spark, "current_tickets", tables_dir)
     merged = upsert.merge_batch(spark, cleaned_with_lineage(spark, tables_dir), target)
     return upsert.current_rows(merged)
 
@@ -160,10 +161,29 @@ def read_workbooks(spark: SparkSession, tables_dir: str, raw_table: str | None =
     again, so a rerun over the same uploads adds nothing.
     """
     landed = storage.cut_lineage(workbooks.land_workbooks(tables.ticket_workbooks(spark, tables_dir)))
-    raw_table = raw_table or storage.output_path(spark, "raw_tickets_from_workbooks", tables_dir)
+    raw_table = raw_table or storage.output_path(spark, WORKBOOK_ROWS, tables_dir)
     fresh = landed
     existing = storage.try_read_parquet(spark, raw_table)
     if existing is not None:
         fresh = landed.join(existing.select("source_file", "sheet_row"), ["source_file", "sheet_row"], "left_anti")
-    workbooks.with_upload_lineage(fresh).write.mode("append").parquet(raw_table)
+    workbooks.with_upload_lineage(fresh, tables.ticket_workbooks(spark, tables_dir)).write.mode("append").parquet(raw_table)
     return landed
+
+
+def consolidate_ticket_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean table with the current version of every ticket, from daily exports and branch workbooks.
+
+    Of all rows of a number the latest loaded counts, then the greatest
+    source file and sheet row; a workbook row is loaded when its file was
+    uploaded.  Workbook rows without a number name no ticket and are written to
+    a rejects table.  Both tables are replaced by every run.
+    """
+    read_workbooks(spark, tables_dir)
+    landed = spark.read.parquet(storage.output_path(spark, WORKBOOK_ROWS, tables_dir))
+    (landed.filter(F.col("number").isNull())
+     .write.mode("overwrite").parquet(storage.output_path(spark, "workbook_rejects", tables_dir)))
+    raw = tables.tickets(spark, tables_dir).unionByName(landed.filter(F.col("number").isNotNull()))
+    latest = upsert.latest_per_number(cleaning.clean_tickets(raw, keep=LINEAGE))
+    path = storage.output_path(spark, "consolidated_tickets", tables_dir)
+    latest.select(*TICKET_FIELDS, "loaded_at", "source_file").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql.functions import pandas_udf
 from deskline import storage
 from deskline.operators.chunking import chunk_documents
 from deskline.operators.embedding import Encoder, HashedTokenEncoder, default_encoder, embed
-from deskline.operators.knn import block_rows, knn_join, search_block, sort_codes
+from deskline.operators.knn import SearchIndex, block_rows, build_index, knn_join, search_block, sort_codes
 from deskline.operators.spread import spread
 from deskline.plans.training import clean_ticket_rows
 from deskline.schema import (
@@ -76,25 +76,32 @@ INDEX_FORMAT = 1
 
 
 def vector_table_path(spark: SparkSession, tables_dir: str, encoder: Encoder) -> str:
-    key = storage.input_fingerprint(tables.kb_files(spark, tables_dir), encoder.name, encoder.dim,
-                                    CHUNK_SIZE, CHUNK_OVERLAP, INDEX_FORMAT)
-    return storage.work_path(spark, "vector_tables", f"kb-{key}")
+    """The one place of the vector table for this knowledge base and encoder."""
+    key = storage.fingerprint(encoder.name, encoder.dim, CHUNK_SIZE, CHUNK_OVERLAP, INDEX_FORMAT)
+    return storage.output_path(spark, f"knowledge-index-{key}", tables_dir)
 
 
 def build_knowledge_index(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """Read, chunk, embed and write the vector table (replacing the previous build)."""
     enc = encoder or default_encoder()
-    return write_vector_table(embedded_chunks(spark, tables_dir, enc), vector_table_path(spark, tables_dir, enc))
+    path = vector_table_path(spark, tables_dir, enc)
+    state = storage.input_state(tables.kb_files(spark, tables_dir))
+    storage.mark_made_from(spark, path, "")
+    written = write_vector_table(embedded_chunks(spark, tables_dir, enc), path)
+    storage.mark_made_from(spark, path, state)
+    return written
 
 
 def knowledge_index(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:
-    """The stored vector table for this knowledge base and encoder, building it if absent.
+    """The stored vector table, built anew first if the files have changed since or there is none.
 
     Rows written by another encoder or width are rejected on read.
     """
     enc = encoder or default_encoder()
-    stored = storage.try_read_parquet(spark, vector_table_path(spark, tables_dir, enc))
-    if stored is None:
+    path = vector_table_path(spark, tables_dir, enc)
+    if storage.is_current(spark, path, storage.input_state(tables.kb_files(spark, tables_dir))):
+        stored = spark.read.parquet(path)
+    else:
         stored = build_knowledge_index(spark, tables_dir, enc)
     # One pass counts all rows and usable rows; an empty index is valid, a mismatched one is not.
     counts = stored.agg(F.count("*").alias("n"),
@@ -133,9 +140,7 @@ def duplicate_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current documents with their last change time: file_id, path, text, modified_at."""
-    listing = tables.kb_files(spark, tables_dir)
-    docs = documents_from_listing(listing)
-    return docs.join(listing.select("file_id", "modified_at"), "file_id", "left")
+    return documents_from_listing(tables.kb_files(spark, tables_dir), keep=("modified_at",))
 
 
 def index_status(spark: SparkSession, tables_dir: str, encoder: str = STORED_ENCODER,
@@ -223,8 +228,7 @@ def refresh_knowledge_index(spark: SparkSession, tables_dir: str, encoder: Encod
 
 
 def refresh_knowledge_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = storage.new_run_path(spark, "refreshed-index")
-    return refresh_knowledge_index(spark, tables_dir, target=target)
+    return refresh_knowledge_index(spark, tables_dir)
 
 
 # --- search ---------------------------------------------------------------
@@ -245,6 +249,11 @@ def query_vectors(spark: SparkSession, tables_dir: str, encoder: Encoder | None
     return storage.cut_lineage(embed(spread(texts), "short_description", encoder or default_encoder(), "query"))
 
 
+def search_index(chunks: DataFrame) -> SearchIndex | None:
+    """The chunk vectors, held by all executors, for searches that come in many batches."""
+    return build_index(chunks, ["file_id", "chunk_no"], "embedding")
+
+
 def retrieve_hits(queries: DataFrame, chunks: DataFrame, k: int = K_NEIGHBORS, **knn_options) -> DataFrame:
     """k nearest chunks per query text: short_description, rank, file_id, chunk_no, chunk_text, distance."""
     hits = knn_join(queries, chunks, k, query_id="short_description", query_vec="embedding",

@@ -2,27 +2,26 @@
 
 Each public function takes a session and the folder that holds the landed
 tables and returns a DataFrame.  Fitted models are written under the shared
-work folder, keyed by the ticket files and forest settings they came from, so
-scoring jobs load the model the last training job saved instead of refitting.
+work folder, one for each tables folder and forest settings, so
+scoring jobs load the model the last training job saved as long as the tickets
+stay the same.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString, StringIndexerModel, Tokenizer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from deskline import storage
-from deskline.functions.hashing import term_bucket
 from deskline.operators import metrics
 from deskline.operators.cleaning import clean_tickets
 from deskline.operators.model import (
     LABEL_COL,
     ForestSettings,
-    ModelLoadError,
     PriorityModel,
     describe_frame,
     feature_model,
@@ -50,8 +49,8 @@ def train_test(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED) ->
 
 
 def model_path(spark: SparkSession, tables_dir: str, settings: ForestSettings = DEFAULT_SETTINGS) -> str:
-    key = storage.input_fingerprint(tables.tickets(spark, tables_dir), settings, MODEL_FORMAT)
-    return storage.work_path(spark, "models", f"priority-{key}")
+    """The one place of the model for these tickets and settings."""
+    return storage.output_path(spark, f"priority-model-{storage.fingerprint(settings, MODEL_FORMAT)}", tables_dir)
 
 
 def fit_and_save(spark: SparkSession, tables_dir: str,
@@ -59,20 +58,24 @@ def fit_and_save(spark: SparkSession, tables_dir: str,
     """Fit on the training split, save (replacing), return (model, train, test)."""
     train, test = train_test(spark, tables_dir)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    state = storage.input_state(tables.read_table(spark, tables_dir, "tickets"))
     model = fit_priority_model(train, settings)
-    save_model(model, model_path(spark, tables_dir, settings))
+    path = model_path(spark, tables_dir, settings)
+    storage.mark_made_from(spark, path, "")
+    save_model(model, path)
+    storage.mark_made_from(spark, path, state)
     return model, train, test
 
 
 def priority_model(spark: SparkSession, tables_dir: str,
                    settings: ForestSettings = DEFAULT_SETTINGS) -> PriorityModel:
-    """The saved model for these tickets and settings, fitting and saving it if absent."""
-    try:
-        return load_model(model_path(spark, tables_dir, settings), settings)
-    except ModelLoadError:
-        model, train, _ = fit_and_save(spark, tables_dir, settings)
-        train.unpersist()
-        return model
+    """The saved model, fitted anew first if the tickets have changed since or there is none."""
+    path = model_path(spark, tables_dir, settings)
+    if storage.is_current(spark, path, storage.input_state(tables.read_table(spark, tables_dir, "tickets"))):
+        return load_model(path, settings)
+    model, train, _ = fit_and_save(spark, tables_dir, settings)
+    train.unpersist()
+    return model
 
 
 def score_test(model: PriorityModel, test: DataFrame) -> DataFrame:
@@ -125,8 +128,8 @@ def save_model_job(spark: SparkSession, tables_dir: str, settings: ForestSetting
 
 
 def load_model_job(spark: SparkSession, tables_dir: str, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Load the saved model once and describe it."""
-    return describe_frame(spark, priority_model(spark, tables_dir, settings))
+    """Load the saved model once and describe it; fails, naming the path, if none was saved."""
+    return describe_frame(spark, load_model(model_path(spark, tables_dir, settings), settings))
 
 
 def predict_priority_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,9 +228,9 @@ def tokenize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hash_term_frequencies_job(spark: SparkSession, tables_dir: str,
                               num_buckets: int = DEFAULT_SETTINGS.num_hash_features) -> DataFrame:
     """Per distinct description and non-empty bucket, the count of its tokens there."""
-    tokens = tokenize_job(spark, tables_dir).select("short_description", F.explode("words").alias("term"))
-    return (tokens.withColumn("bucket", term_bucket(F.col("term"), num_buckets))
-            .groupBy("short_description", "bucket").agg(F.count("*").cast("double").alias("count")))
+    hashed = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_buckets).transform(tokenize_job(spark, tables_dir))
+    counts = F.transform(vector_to_array("tf"), lambda n, i: F.struct(i.alias("bucket"), n.alias("count")))
+    return hashed.select("short_description", F.inline(F.filter(counts, lambda c: c["count"] > 0)))
 
 
 def assemble_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from deskline.operators.embedding import Encoder, default_encoder, embed
 from deskline.operators.generation import ContextExcerptGenerator, Generator, generate_responses
 from deskline.operators.intake import CHECKED_FIELDS, complete_to_ticket, dedupe_submissions, validate
 from deskline.operators.joins import default_hot_rows, salted_lookup_join
+from deskline.operators.knn import SearchIndex
 from deskline.operators.model import PriorityModel
 from deskline.operators.prompts import DEFAULT_TEMPLATE, build_context, render_prompt, render_prompts
 from deskline.operators.spread import spread
@@ -34,14 +35,14 @@ def default_generator() -> Generator:
 
 def answers_per_text(texts: DataFrame, chunks: DataFrame, generator: Generator, encoder: Encoder | None = None,
                      k: int = K_NEIGHBORS, template: str = DEFAULT_TEMPLATE,
-                     queries: DataFrame | None = None) -> DataFrame:
+                     queries: DataFrame | None = None, index: SearchIndex | None = None) -> DataFrame:
     """Per distinct description: context, prompt, response, error."""
     enc = encoder or default_encoder()
     # A fresh alias keeps this branch's columns distinct from the ticket rows it is joined back to.
     distinct = texts.select(F.col("short_description").alias("short_description")).distinct()
     if queries is None:
         queries = storage.cut_lineage(embed(spread(distinct), "short_description", enc, "query"))
-    hits = retrieve_hits(queries, chunks, k)
+    hits = retrieve_hits(queries, chunks, k, index=index)
     ctx = build_context(distinct, hits)
     prompts = storage.cut_lineage(
         ctx.withColumn("prompt", render_prompt(F.col("context"), F.col("short_description"), template)))
@@ -50,10 +51,10 @@ def answers_per_text(texts: DataFrame, chunks: DataFrame, generator: Generator,
 
 
 def triage(tickets: DataFrame, model: PriorityModel, chunks: DataFrame, generator: Generator,
-           encoder: Encoder | None = None) -> DataFrame:
+           encoder: Encoder | None = None, index: SearchIndex | None = None) -> DataFrame:
     """Clean ticket rows with predicted_priority, context, prompt, response, error and faithfulness."""
     predicted = model.transform(tickets).drop("prediction")
-    per_text = answers_per_text(tickets, chunks, generator, encoder)
+    per_text = answers_per_text(tickets, chunks, generator, encoder, index=index)
     hot_rows = default_hot_rows(tickets.select("short_description"))
     joined = salted_lookup_join(predicted, per_text, ["short_description"], hot_rows=hot_rows)
     return joined.withColumn("faithfulness", overlap_score(F.col("short_description"), F.col("response")))
@@ -162,7 +163,7 @@ def earliest_successes(replies: DataFrame) -> DataFrame:
 def cache_responses(spark: SparkSession, tables_dir: str, cache: str | None = None) -> DataFrame:
     """Insert first successes of new prompts into the write-once response cache."""
     replies = tables.agent_replies(spark, tables_dir)
-    cache = cache or storage.work_path(spark, "response_cache", storage.input_fingerprint(replies))
+    cache = cache or storage.output_path(spark, "response_cache", tables_dir)
     fresh = earliest_successes(replies)
     stored = storage.try_read_parquet(spark, cache)
     if stored is not None:
@@ -204,14 +205,14 @@ def intake_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def triage_submissions(submissions: DataFrame, model: PriorityModel, chunks: DataFrame, generator: Generator,
-                       quarantine_path: str | None = None) -> DataFrame:
+                       quarantine_path: str | None = None, index: SearchIndex | None = None) -> DataFrame:
     """Validate deduplicated submissions, quarantine invalid ones, triage the valid ones."""
     checked = validate(submissions)
     if quarantine_path:
         (checked.filter(~F.col("valid")).select("submission_id", "number", "violations")
          .write.mode("overwrite").parquet(quarantine_path))
     tickets = complete_to_ticket(checked.filter(F.col("valid")))
-    out = triage(tickets, model, chunks, generator)
+    out = triage(tickets, model, chunks, generator, index=index)
     return out.select("submission_id", "number", "predicted_priority", "response", "faithfulness")
 
 

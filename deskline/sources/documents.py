@@ -10,18 +10,19 @@ def normalize_line_ends(c):
     return F.replace(c, F.lit("\r\n"), F.lit("\n"))
 
 
-def documents_from_listing(kb_files: DataFrame) -> DataFrame:
+def documents_from_listing(kb_files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents of a file listing (file_id, path, content, ...).
 
     A file is a document when its path ends in '.md' exactly (case counts) and
     no part of the path starts with '.'.  Names starting with '_' are kept and
     empty files are documents with text ''.  Text has every CRLF turned into LF.
+    The columns named in ``keep`` come along.
     """
     parts = F.split(F.col("path"), "/")
     hidden = F.exists(parts, lambda p: p.startswith("."))
     return (kb_files
             .filter(F.col("path").endswith(".md") & ~hidden)
-            .select("file_id", "path", normalize_line_ends(F.col("content")).alias("text")))
+            .select("file_id", "path", normalize_line_ends(F.col("content")).alias("text"), *keep))
 
 
 def documents_from_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskline.operators.spread import spread
+from deskline.operators.spread import spread_scan
 from deskline.workers import ship_package
 
 
@@ -27,11 +27,11 @@ def tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spread over all task slots when the files hold fewer splits than that
     (hash of the landing position, so the spread is repeatable).
     """
-    return spread(read_table(spark, tables_dir, "tickets"), "source_file", "sheet_row")
+    return spread_scan(read_table(spark, tables_dir, "tickets"), "source_file", "sheet_row")
 
 
 def intake_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "intake_events"), "submission_id")
+    return spread_scan(read_table(spark, tables_dir, "intake_events"), "submission_id")
 
 
 def kb_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def kb_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "agent_replies"), "reply_id")
+    return spread_scan(read_table(spark, tables_dir, "agent_replies"), "reply_id")
 
 
 def ticket_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,6 @@ class EncoderMismatchError(ValueError):
 
 def write_vector_table(df: DataFrame, path: str) -> DataFrame:
     """Write chunk vectors, replacing any earlier table, and return the table read back."""
-    bad = df.filter(F.col("embedding").isNotNull() & (F.size("embedding") != F.col("dim")))
-    if not bad.isEmpty():
-        raise ValueError("vector width differs from the declared dim")
     df.select(*VECTOR_COLUMNS).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -49,7 +46,7 @@ def read_vector_table(spark: SparkSession, vectors: DataFrame, encoder: str, dim
     if rejects_path:
         rejected.write.mode("overwrite").parquet(rejects_path)
     if ok.isEmpty():
-        found = vectors.groupBy("encoder", "dim").count().orderBy("encoder", "dim").limit(50).collect()
+        found = vectors.groupBy("encoder", "dim").count().orderBy("encoder", "dim").collect()
         names = ", ".join(f"{r['encoder']}/{r['dim']}" for r in found) or "none"
         raise EncoderMismatchError(f"no vectors for encoder {encoder} width {dim}; found {names}")
     return ok

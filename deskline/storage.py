@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _WORK_SUBDIR = "deskline"
 
@@ -70,19 +71,36 @@ def fingerprint(*parts: object) -> str:
     return h.hexdigest()[:16]
 
 
-def input_fingerprint(df: DataFrame, *params: object) -> str:
-    """Digest of the files a DataFrame reads plus the parameters given."""
-    return fingerprint(sorted(df.inputFiles()), *params)
+def input_state(table: DataFrame) -> str:
+    """Digest of the path, size and change time of every file a landed table consists of.
+
+    A table rewritten in place has another state.  The files are compared by
+    the cluster; only the digest comes back.
+    """
+    meta = [F.col(f"_metadata.{m}") for m in ("file_path", "file_size", "file_modification_time")]
+    files = table.select(F.xxhash64(*meta).alias("file")).distinct()
+    return fingerprint(*files.agg(F.count("*"), F.bit_xor("file")).first())
+
+
+def is_current(spark: SparkSession, path: str, state: str) -> bool:
+    """Whether the artifact at ``path`` was completed from inputs in this state."""
+    made_from = try_read_parquet(spark, f"{path}-inputs")
+    return made_from is not None and [r.state for r in made_from.collect()] == [state]
+
+
+def mark_made_from(spark: SparkSession, path: str, state: str) -> None:
+    """Note beside an artifact what it is made from; an empty state while it is being replaced."""
+    spark.range(1).select(F.lit(state).alias("state")).write.mode("overwrite").parquet(f"{path}-inputs")
 
 
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet table, or None when nothing complete is stored there."""
+    """Read a Parquet table, or None when nothing is stored there; an unreadable table fails."""
     try:
-        df = spark.read.parquet(path)
-        df.schema  # resolves the file listing
-        return df
-    except AnalysisException:
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

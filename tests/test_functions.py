@@ -6,10 +6,10 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.ml.feature import HashingTF, Tokenizer
+from pyspark.ml.feature import Tokenizer
 from pyspark.sql import functions as F
 
-from deskline.functions.hashing import murmur3_32, split_label, term_bucket, term_bucket_value
+from deskline.functions.hashing import split_label
 from deskline.functions.numbers import clean_currency, parse_count, parse_number
 from deskline.functions.text import overlap_score
 from deskline.functions.timestamps import parse_created
@@ -90,19 +90,6 @@ def test_tokenizer_examples(spark):
     assert got["A B"] == ["a b"]
 
 
-def test_term_buckets_match_hashing_tf(spark):
-    assert [term_bucket_value(t, 1000) for t in ("atm", "cash", "vault")] == [329, 863, 169]
-    terms = ["atm", "cash", "vault", "", "ü", "a long token!", "日本"]
-    df = spark.createDataFrame([([t],) for t in terms], "w array<string>")
-    tf = HashingTF(inputCol="w", outputCol="v", numFeatures=1000).transform(df).collect()
-    for t, row in zip(terms, tf):
-        assert list(row.v.indices) == [term_bucket_value(t, 1000)], t
-    via_udf = spark.createDataFrame([(t,) for t in terms], "t string").select(
-        "t", term_bucket(F.col("t"), 1000).alias("b")).collect()
-    assert {r.t: r.b for r in via_udf} == {t: term_bucket_value(t, 1000) for t in terms}
-    assert murmur3_32(b"", 42) == murmur3_32(b"", 42)
-
-
 def test_split_rule_is_md5_of_seed_and_number(spark):
     import hashlib
     nums = ["INC0000000006", "INC0000000001", "X", ""]
