@@ -43,7 +43,7 @@ def tokenizer_file(name: str) -> str:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 2,048 tokens: which piece of which document lies where."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"),
-                                  tokenizer_file("word_bpe_49k.json")).drop("ids")
+                                  tokenizer_file("word_bpe_49k.json"), with_ids=False)
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -18,54 +19,90 @@ from deskline.workers import ship_package
 #: Tokens gathered before they are packed: 256 sequences of 2,048, or a few MB.
 BUFFER_TOKENS = 256 * 2048
 #: Words whose ids a task keeps at hand.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 #: Texts whose words are looked up together.
 ENCODED_ROWS = 256
+_MARKS = frozenset((b".", b",", b";", b":", b"!", b"?"))
 
 
 class WordTokenizer:
-    """Ids of texts under a tokenizer that drops white space and never joins words across it.
+    """Ids of texts under a tokenizer that ignores case and white space and never joins words across it.
 
-    Each distinct word is encoded once and its ids are reused, which gives the
-    ids of the whole text in a fraction of the time.
+    Each distinct word is encoded once and its ids are reused, which gives the ids of the
+    whole text in a fraction of the time.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._clear()
 
     def _clear(self) -> None:
         self._known: dict[bytes, int] = {}
-        self._spans = np.zeros((CACHED_WORDS, 2), np.int64)
+        self._start, self._size = np.empty(0, np.int64), np.empty(0, np.int64)
         self._ids = np.empty(0, np.uint32)
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self._known) + len(words) > len(self._spans):
-            self._spans = np.concatenate([self._spans, np.zeros((len(words) + CACHED_WORDS, 2), np.int64)])
-        texts = [w.decode("utf-8", "replace") for w in words]
-        found = [e.ids for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-        first, sizes = len(self._known), np.array([len(x) for x in found])
-        ends = len(self._ids) + np.cumsum(sizes)
-        self._spans[first:first + len(words)] = np.stack([ends - sizes, sizes], axis=1)
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self._known.update(zip(words, range(first, first + len(words)), strict=True))
+    def _add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words)), strict=True))
+        self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(sizes) - sizes])
+        self._size = np.concatenate([self._size, sizes])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _encode_apart(self, words: list[bytes]) -> None:
+        found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        found = [e.ids for e in found]
+        self._add(words, np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found], np.int64))
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words; those of letters only in one go, as each then ends with an end-of-word token."""
+        marked = [w for w in words if w[-1:] in _MARKS and w[-2:-1].isalnum()]
+        rest = list((words.difference(marked) | {w[:-1] for w in marked} | {w[-1:] for w in marked}) - self._known.keys())
+        plain = [w for w in rest if w.isalpha() or not w.isascii() and w.decode("utf-8", "replace").lower().isalpha()]
+        if plain:
+            text = b" ".join(plain).decode("utf-8", "replace")
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(plain):
+                self._add(plain, ids, np.diff(ends, prepend=0))
+        apart = [w for w in rest if w not in self._known]
+        if apart:
+            self._encode_apart(apart)
+        if marked:  # a mark after a letter or digit is a token of its own
+            parts = np.array([self._known[x] for w in marked for x in (w[:-1], w[-1:])])
+            self._add(marked, self._gather(parts), self._size[parts].reshape(-1, 2).sum(axis=1))
+
+    def _gather(self, numbers: np.ndarray) -> np.ndarray:
+        start, size = self._start[numbers], self._size[numbers]
+        return self._ids[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self._known) > CACHED_WORDS:
             self._clear()
-        split = [t.encode("utf-8", "replace").split() if t else [] for t in texts]
-        new = {w for words in split for w in words if w not in self._known}
+        split = []
+        for text in texts:
+            data = text.encode("utf-8", "replace") if text else b""
+            split.append((data if b"<|" in data else data.lower()).split())  # special strings keep their case
+        words = list(chain.from_iterable(split))
+        numbers = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0).tolist()
         if new:
-            self._learn(list(new))
-        return [self._gather(words) for words in split]
-
-    def _gather(self, words: list[bytes]) -> np.ndarray:
+            self._learn({words[i] for i in new})
+            numbers[new] = [self._known[words[i]] for i in new]
         if not words:
-            return np.empty(0, np.uint32)
-        start, size = self._spans[list(map(self._known.__getitem__, words))].T
-        return self._ids[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            return [np.empty(0, np.uint32)] * len(texts)
+        ends = np.concatenate([[0], np.cumsum(self._size[numbers])])[np.cumsum([len(x) for x in split])]
+        return np.split(self._gather(numbers), ends[:-1])
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(file_name: str) -> WordTokenizer:
+    """One tokenizer per worker process, which keeps its words from task to task."""
+    return WordTokenizer(SparkFiles.get(file_name))
 
 
 def assign(lengths: np.ndarray, capacity: int, quadratic: float) -> list[tuple[int, int, int, int]]:
@@ -94,7 +131,7 @@ def assign(lengths: np.ndarray, capacity: int, quadratic: float) -> list[tuple[i
     return placed
 
 
-def _packer(tokenizer_file: str, capacity: int, end_id: int, quadratic: float):
+def _packer(tokenizer_file: str, capacity: int, end_id: int, quadratic: float, with_ids: bool):
     def flush(buffer: list[tuple[object, np.ndarray]], first_sequence: int) -> pd.DataFrame:
         starts = [(d, at) for d, (_, ids) in enumerate(buffer) for at in range(0, len(ids), capacity)]
         lengths = np.array([min(capacity, len(buffer[d][1]) - at) for d, at in starts])
@@ -106,12 +143,13 @@ def _packer(tokenizer_file: str, capacity: int, end_id: int, quadratic: float):
             filled[to] = offset + length
             part = ids[at + skip:at + skip + length]
             rows.append((key, at + skip, length, zlib.crc32(part.astype("<u4").tobytes()), len(ids),
-                         first_sequence + to, offset, part.astype(np.int32)))
-        return pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                                           "offset", "ids"])
+                         first_sequence + to, offset, part.astype(np.int32) if with_ids else None))
+        packed = pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
+                                             "offset", "ids"])
+        return packed if with_ids else packed.drop(columns="ids")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(SparkFiles.get(tokenizer_file))
+        tokenizer = _tokenizer(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 32
         buffer, size = [], 0
         for batch in batches:
@@ -132,13 +170,13 @@ def _packer(tokenizer_file: str, capacity: int, end_id: int, quadratic: float):
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = 2048, end_id: int = 1, quadratic: float = 1 / 24_576) -> DataFrame:
+                   capacity: int = 2048, end_id: int = 1, quadratic: float = 1 / 24_576, with_ids: bool = True) -> DataFrame:
     """Tokenize every document, append ``end_id`` and pack all ids into sequences.
 
     Returns a row per piece: ``id_col, start`` (ids of its document before it),
     ``length, ids_crc32`` (of the ids as little-endian unsigned 32-bit numbers),
     ``doc_tokens, sequence_id, offset`` (place in the sequence, from 0 without
-    gaps) and ``ids``.  Each id of a document lies in exactly one piece.  Null and
+    gaps) and, unless ``with_ids`` is off, ``ids``.  Each id of a document lies in exactly one piece.  Null and
     blank texts consist of ``end_id`` alone; repeated rows are packed as often as
     they occur; an empty table gives an empty result.
 
@@ -153,7 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     spark.sparkContext.addFile(tokenizer_path)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     packed = rows.mapInPandas(
-        _packer(os.path.basename(tokenizer_path), capacity, end_id, quadratic),
+        _packer(os.path.basename(tokenizer_path), capacity, end_id, quadratic, with_ids),
         f"id {rows.schema['id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, "
-        "sequence_id long, offset long, ids array<int>")
+        "sequence_id long, offset long" + ", ids array<int>" * with_ids)
     return packed.withColumnRenamed("id", id_col)
