@@ -8,7 +8,7 @@ tickets neither repeats the work nor overloads one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -109,6 +109,47 @@ def triage_tickets(spark: SparkSession, tables_dir: str, generator: Generator |
     return spark.read.parquet(path)
 
 
+#: Hours within which tickets of each priority are to be resolved.
+SLA_HOURS = {"Critical": 2.0, "High": 8.0, "Medium": 24.0, "Low": 48.0}
+
+
+def triage_by_priority_sla(spark: SparkSession, tables_dir: str, sla_hours: dict[str, float] = SLA_HOURS) -> DataFrame:
+    """Current tickets per predicted priority, and how many took longer to resolve than they should."""
+    scored = priority_model(spark, tables_dir).transform(current_tickets(spark, tables_dir))
+    sla = spark.createDataFrame(list(sla_hours.items()), "predicted_priority string, sla_hours double")
+    hours = F.col("resolution_time_hours")
+    # Counted per hours value first: a priority may hold most tickets.
+    none = sla.select("predicted_priority", F.lit(None).cast("double").alias("resolution_time_hours"),
+                      F.lit(0).cast("bigint").alias("count"))
+    counts = scored.groupBy("predicted_priority", hours).count().unionByName(none)
+    over = F.when(F.first("sla_hours").isNotNull(), F.coalesce(
+        F.sum(F.when((hours > 0) & (hours > F.col("sla_hours")), F.col("count"))), F.lit(0)))
+    return (counts.join(F.broadcast(sla), "predicted_priority", "left")
+            .groupBy("predicted_priority").agg(
+                F.first("sla_hours").alias("sla_hours"), F.sum("count").alias("n_tickets"),
+                F.coalesce(F.sum(F.when(hours > 0, F.col("count"))), F.lit(0)).alias("n_timed"), over.alias("n_over")))
+
+
+CLOSED_FOR_TRIAGE = ["resolved", "closed", "canceled"]
+SIMULATED_REPLY = "[Simulated Response]"
+
+
+def triage_unanswered_tickets(spark: SparkSession, tables_dir: str, generator: Generator | None = None) -> DataFrame:
+    """Triage the open tickets for which no usable answer is logged yet.
+
+    The generator is called once per distinct prompt of these tickets, and never for a
+    prompt whose answer an earlier run has stored.
+    """
+    usable = (F.col("error").isNull() & F.col("response").rlike(r"\S")
+              & ~F.col("response").contains(SIMULATED_REPLY))
+    answered = tables.agent_replies(spark, tables_dir).filter(usable).select("number").distinct()
+    is_open = ~F.lower(F.trim("state")).isin(CLOSED_FOR_TRIAGE)
+    waiting = storage.cut_lineage(current_tickets(spark, tables_dir).filter(is_open).join(answered, "number", "left_anti"))
+    out = triage(waiting, priority_model(spark, tables_dir), knowledge_index(spark, tables_dir),
+                 generator or default_generator())
+    return out.select("number", "short_description", "predicted_priority", "response", "error", "faithfulness")
+
+
 # --- logged replies ----------------------------------------------------------
 
 
@@ -204,6 +245,21 @@ def intake_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("n_submissions").cast("bigint").alias("n_submissions"))
 
 
+def intake_arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours that form submissions take to arrive, per UTC day of submission.
+
+    The percentiles are lags that occur: the smallest that this share of the day's
+    lags does not exceed.
+    """
+    hours = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(3_600_000_000)
+    lags = dedupe_intake_submissions(spark, tables_dir).select(F.to_date("submitted_at").alias("day"), hours.alias("lag"))
+    share = F.cume_dist().over(Window.partitionBy("day").orderBy("lag"))
+    return lags.withColumn("share", share).groupBy("day").agg(
+        F.count("*").alias("n_submissions"),
+        *[F.min(F.when(F.col("share") >= p / 100, F.col("lag"))).alias(f"p{p}_hours") for p in (50, 95, 99)],
+        F.max("lag").alias("max_hours"))
+
+
 def triage_submissions(submissions: DataFrame, model: PriorityModel, chunks: DataFrame, generator: Generator,
                        quarantine_path: str | None = None, index: SearchIndex | None = None) -> DataFrame:
     """Validate deduplicated submissions, quarantine invalid ones, triage the valid ones."""
