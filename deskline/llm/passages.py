@@ -31,7 +31,7 @@ REACH, GRAM = 50, 16
 GROUP = 200
 MIN_LENGTH = 2 * REACH + GRAM + GROUP
 #: Bytes hashed together; each takes about 60 bytes of memory.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 #: Marked stretches that may be broadcast (some 30 bytes each); more are joined by shuffle.
 BROADCAST_MARKS = 3_000_000
 
@@ -133,9 +133,10 @@ def _hash_starts(length: int) -> Callable:
                 doc, first, last, is_open = (np.array(x) for x in zip(*marks, strict=True))
                 size = last - first + 1
                 start = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-                doc = np.repeat(doc, size)
-                yield pd.DataFrame({"string": data.hashes(begin[doc] + start, length), "start": start,
-                                    "text_key": rows["text_key"].to_numpy()[doc], "open": np.repeat(is_open, size)})
+                doc, is_open = np.repeat(doc, size), np.repeat(is_open, size)
+                # Only open starts are asked for again; the others need no address.
+                yield pd.DataFrame({"string": data.hashes(begin[doc] + start, length), "start": np.where(is_open, start, 0),
+                                    "text_key": np.where(is_open, rows["text_key"].to_numpy()[doc], 0), "open": is_open})
 
     return hash_starts
 
