@@ -22,6 +22,13 @@ from deskline.llm.tables import stored
 MIN_LANGUAGE_SHARE = 0.35
 #: Ids to drop that may be broadcast; a longer list is joined by shuffle.
 BROADCAST_IDS = 5_000_000
+#: Rows handed to Python at a time; these are whole texts, some of them long.
+TEXTS_PER_BATCH = "500"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Bound the memory of the Python workers, which is a multiple of a batch of texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -32,6 +39,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def recognised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in which some language is recognised; code-switched text stays."""
+    _small_batches(spark)
     labelled = language_id.identify_languages(docs, F.lit(True))
     return (labelled.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
             .select(docs.columns))
@@ -39,12 +47,14 @@ def recognised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near copies."""
+    _small_batches(spark)
     groups = simhash.near_duplicate_groups(docs)
     return without(docs, groups.where("doc_id <> component_id")).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages they share; those of which nothing is left go."""
+    _small_batches(spark)
     cut = passages.remove_repeats(docs).where(F.octet_length("kept") > 0)
     # A cut may split a character; what is left of it is no text.
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
@@ -60,6 +70,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Which piece of which document lies where in the training sequences."""
+    _small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False)
 
 

@@ -11,6 +11,7 @@ linked fingerprints meet at an anchor and are compared there in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ BLOCK_ROWS = 8192
 #: Overfull anchors whose list may be broadcast (16 bytes each); a longer list is joined by shuffle.
 BROADCAST_ANCHORS = 100_000
 _HASH_BLOCK = 1 << 16
+#: Arrow batches of sorted anchors looked at together.
+COMPARED_BATCHES = 16
 
 
 def simhash64(text: str | None, shingle_words: int) -> int:
@@ -119,9 +122,10 @@ def _compare(max_bits: int):
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, prints = np.empty((0, 3), np.int64), np.empty(0, np.uint64)
-        for batch in batches:
-            keys = np.concatenate([keys, batch[["anchor", "low", "high"]].to_numpy(np.int64)])
-            prints = np.concatenate([prints, batch["fingerprint"].to_numpy(np.int64).view(np.uint64)])
+        while gathered := list(islice(batches, COMPARED_BATCHES)):
+            rows = pd.concat(gathered)
+            keys = np.concatenate([keys, rows[["anchor", "low", "high"]].to_numpy(np.int64)])
+            prints = np.concatenate([prints, rows["fingerprint"].to_numpy(np.int64).view(np.uint64)])
             whole = int(np.flatnonzero((keys != keys[-1]).any(axis=1)).max(initial=-1)) + 1
             if whole:
                 yield links(keys[:whole], prints[:whole])
