@@ -24,9 +24,9 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 #: Words per training chain and the longest run of one language in it.
 CHAIN_WORDS, RUN_WORDS = 32, 24
-CACHED_WORDS = 300_000
+CACHED_WORDS = 120_000
 #: Texts labelled together.
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -82,10 +82,14 @@ class WordTagger:
         entry = np.array([self.lexicon.get(w, len(self.lexicon)) for w in words])
         return _sums(self.ngram_weights[features], owner, len(words)) + self.lexicon_weights[entry]
 
+    def forget_words(self) -> None:
+        """Free the scores kept at hand; a worker process outlives its tasks."""
+        self._known, self._scores = {}, np.empty((0, len(self.languages)))
+
     def _look_up(self, texts: list[list[str]]) -> np.ndarray:
         """Scores of all words of all texts, one below the other."""
         if self._scores is None or len(self._known) > CACHED_WORDS:
-            self._known, self._scores = {}, np.empty((0, len(self.languages)))
+            self.forget_words()
         new = list({w for words in texts for w in words if w not in self._known})
         if new:
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
@@ -219,6 +223,7 @@ def identify_languages(docs: DataFrame, may_learn: Column, id_col: str = "doc_id
         for texts in batches:
             parts = [tagger.value.predict(list(texts.iloc[at:at + BATCH_ROWS])) for at in range(0, len(texts), BATCH_ROWS)]
             yield pd.DataFrame({"lang_pred": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]})
+        tagger.value.forget_words()
 
     kept = [docs[c] for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     return docs.select(*kept, label(docs[text_col]).alias("_label")).select(

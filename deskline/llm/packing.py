@@ -18,8 +18,8 @@ from deskline.workers import ship_package
 
 #: Tokens gathered before they are packed: 256 sequences of 2,048, or a few MB.
 BUFFER_TOKENS = 256 * 2048
-#: Words whose ids a task keeps at hand.
-CACHED_WORDS = 600_000
+#: Words whose ids a worker keeps at hand, and the number of earliest, so mostly frequent, ones that stay when it has more.
+CACHED_WORDS, KEPT_WORDS = 300_000, 120_000
 #: Texts whose words are looked up together.
 ENCODED_ROWS = 256
 _MARKS = frozenset((b".", b",", b";", b":", b"!", b"?"))
@@ -40,13 +40,18 @@ class WordTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._clear()
-
-    def _clear(self) -> None:
         self._known: dict[bytes, int] = {}
         self._start, self._size = np.empty(0, np.int64), np.empty(0, np.int64)
         self._ids = np.empty(0, np.uint32)
 
+    def forget_rare(self) -> None:
+        """Free all but the earliest words; a worker process outlives its tasks."""
+        if len(self._known) <= KEPT_WORDS:
+            return
+        self._known = {w: n for w, n in self._known.items() if n < KEPT_WORDS}
+        self._ids = self._ids[:self._start[KEPT_WORDS]].copy()
+        self._start, self._size = self._start[:KEPT_WORDS].copy(), self._size[:KEPT_WORDS].copy()
+
     def _add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
         self._known.update(zip(words, range(len(self._known), len(self._known) + len(words)), strict=True))
         self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(sizes) - sizes])
@@ -82,7 +87,7 @@ class WordTokenizer:
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self._known) > CACHED_WORDS:
-            self._clear()
+            self.forget_rare()
         split = []
         for text in texts:
             data = text.encode("utf-8", "replace") if text else b""
@@ -165,6 +170,7 @@ def _packer(tokenizer_file: str, capacity: int, end_id: int, quadratic: float, w
                         buffer, size = [], 0
         if buffer:
             yield flush(buffer, sequence)
+        tokenizer.forget_rare()
 
     return pack
 
