@@ -20,8 +20,8 @@ from deskline.llm.tables import stored
 
 #: A text is dropped if no language speaks from this share of its words.
 MIN_LANGUAGE_SHARE = 0.35
-#: Ids to drop that may be broadcast; a longer list is joined by shuffle.
-BROADCAST_IDS = 5_000_000
+#: Row keys that may be broadcast; a longer list is joined by shuffle.
+BROADCAST_KEYS = 5_000_000
 #: Rows handed to Python at a time; these are whole texts, some of them long.
 TEXTS_PER_BATCH = "500"
 
@@ -31,10 +31,18 @@ def _small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``; null ids stay."""
-    dropped = stored(dropped.select("doc_id").distinct(), "dropped-ids")
-    return docs.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped, "doc_id", "left_anti")
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, never null, which only rows with the same id and text share."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+
+
+def _limited(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str = "row_key") -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is not in ``dropped``; null keys stay."""
+    return docs.join(_limited(stored(dropped.select(key).distinct(), "dropped-keys")), key, "left_anti")
 
 
 def recognised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,10 +54,17 @@ def recognised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
+    """One row of every group of near copies: that with the smallest id, null ids last."""
     _small_batches(spark)
-    groups = simhash.near_duplicate_groups(docs)
-    return without(docs, groups.where("doc_id <> component_id")).select(docs.columns)
+    rows = keyed(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = simhash.near_duplicate_groups(rows.select(place.alias("place"), "text"), "place")
+    # A row that occurs several times has one key, so its copies are no smaller than the first.
+    several = stored(groups.groupBy("place.row_key").agg(F.max(F.col("place") != F.col("component_id")).alias("is_copy"),
+                                                         F.count("*").alias("n")).where("is_copy or n > 1"), "copies")
+    repeated = _limited(several.where("not is_copy").select("row_key"))
+    once = rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return without(rows, several).unionByName(once).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -65,7 +80,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that do not quote the benchmark."""
     found = decontaminate.contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return without(docs, found.where("contaminated")).select(docs.columns)
+    return without(docs, found.where("contaminated"), "doc_id").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,0 +1,32 @@
+"""The stages from raw documents to packed sequences, on repeated rows, shared ids and null ids."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def _text(seed: int, words: int = 120) -> str:
+    """Made-up words, different for every seed."""
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(3, 9))) for _ in range(words))
+
+
+def _docs(spark, rows):
+    return spark.createDataFrame([(key, text, "en", "web", len(text)) for key, text in rows], SCHEMA)
+
+
+def _rows(df):
+    return sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+
+
+def test_one_row_of_every_group_of_copies_outlives_passage_removal(spark, tmp_path):
+    a, b, c, d, e = (_text(n) for n in range(5))
+    docs = _docs(spark, [(1, a), (1, a), (1, a), (None, b), (None, b), (7, c), (3, c), (None, c), (3, c), (4, d), (4, e)])
+    kept = corpus_pipeline.without_near_copies(spark, docs, str(tmp_path))
+    expected = sorted([(1, a), (None, b), (3, c), (4, d), (4, e)], key=str)
+    assert _rows(kept) == expected
+    assert _rows(corpus_pipeline.without_repeated_passages(spark, kept, str(tmp_path))) == expected
