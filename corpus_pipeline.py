@@ -40,9 +40,9 @@ def _limited(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
-def without(docs: DataFrame, dropped: DataFrame, key: str = "row_key") -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not in ``dropped``; null keys stay."""
-    return docs.join(_limited(stored(dropped.select(key).distinct(), "dropped-keys")), key, "left_anti")
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is not in ``dropped``."""
+    return docs.join(_limited(stored(dropped.select("row_key").distinct(), "dropped-keys")), "row_key", "left_anti")
 
 
 def recognised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -79,8 +79,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that do not quote the benchmark."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return without(docs, found.where("contaminated"), "doc_id").select(docs.columns)
+    rows = keyed(docs)
+    found = decontaminate.contamination(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), "row_key")
+    return without(rows, found.where("contaminated")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

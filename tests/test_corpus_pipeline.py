@@ -30,3 +30,10 @@ def test_one_row_of_every_group_of_copies_outlives_passage_removal(spark, tmp_pa
     expected = sorted([(1, a), (None, b), (3, c), (4, d), (4, e)], key=str)
     assert _rows(kept) == expected
     assert _rows(corpus_pipeline.without_repeated_passages(spark, kept, str(tmp_path))) == expected
+
+
+def test_every_row_is_judged_by_its_own_text(spark, tmp_path):
+    question, clean, other = _text(10, 20), _text(11), _text(12)
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = _docs(spark, [(None, f"{question} {clean}"), (5, f"{question} {other}"), (5, clean), (None, other)])
+    assert _rows(corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))) == sorted([(5, clean), (None, other)], key=str)
