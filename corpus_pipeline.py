@@ -18,8 +18,8 @@ from deskline.llm import decontaminate, language_id, packing, passages, simhash
 from deskline.llm.jobs import tokenizer_file
 from deskline.llm.tables import stored
 
-#: A text is dropped if no language speaks from this share of its words.
-MIN_LANGUAGE_SHARE = 0.35
+#: A text is dropped if its words belong to some language, each to its own, less surely than this.
+MIN_CERTAINTY = 0.35
 #: Row keys that may be broadcast; a longer list is joined by shuffle.
 BROADCAST_KEYS = 5_000_000
 #: Rows handed to Python at a time; these are whole texts, some of them long.
@@ -46,10 +46,13 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def recognised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which some language is recognised; code-switched text stays."""
+    """Documents whose words are recognised, in however many languages.
+
+    Without any labelled document to learn from, all texts with letters stay.
+    """
     _small_batches(spark)
     labelled = language_id.identify_languages(docs, F.lit(True))
-    return (labelled.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
+    return (labelled.where(F.coalesce(F.col("certainty") >= MIN_CERTAINTY, F.col("text").rlike(r"\p{L}")))
             .select(docs.columns))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from deskline.workers import ship_package
 
 UNKNOWN = "und"
+ADDED = ("lang_pred", "score", "certainty")
 BUCKETS = 1 << 16
 #: Words per training chain and the longest run of one language in it.
 CHAIN_WORDS, RUN_WORDS = 32, 24
@@ -119,18 +120,20 @@ class WordTagger:
             message[:n] = back / back.sum(axis=1, keepdims=True)
         return forward, backward
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """Language with the largest share of each text's words, and that share."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+        """Language with the largest share of each text's words, that share, and how surely a word has some language."""
         split = [words_of(t) for t in texts]
         sizes = np.array([len(words) for words in split])
-        shares = np.zeros((len(texts), len(self.languages)))
+        shares, certainty = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         if sizes.sum():
             owner = np.repeat(np.arange(len(texts)), sizes)
             forward, backward = self.passes(self._look_up(split), sizes)
-            shares = _sums(_normalised(forward * backward), owner, len(texts)) / np.maximum(sizes, 1)[:, None]
+            by_word = _normalised(forward * backward)
+            shares = _sums(by_word, owner, len(texts)) / np.maximum(sizes, 1)[:, None]
+            certainty = np.bincount(owner, weights=by_word.max(axis=1), minlength=len(texts)) / np.maximum(sizes, 1)
         best = shares.argmax(axis=1)
         return ([self.languages[k] if n else UNKNOWN for k, n in zip(best, sizes, strict=True)],
-                np.clip(shares.max(axis=1), 0, 1).tolist())
+                np.clip(shares.max(axis=1), 0, 1).tolist(), np.clip(certainty, 0, 1).tolist())
 
 
 def fit_tagger(texts: list[str], languages: list[str], rounds: int = 30, rate: float = 0.5, seed: int = 7) -> WordTagger:
@@ -202,29 +205,31 @@ def labelled_sample(docs: DataFrame, id_col: str, text_col: str, language_col: s
 
 def identify_languages(docs: DataFrame, may_learn: Column, id_col: str = "doc_id", text_col: str = "text",
                        language_col: str = "lang", rows_per_language: int = 100) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row of ``docs``.
+    """Add ``lang_pred``, ``score`` and ``certainty`` to every row of ``docs``.
 
     The tagger is fitted on the driver to at most ``rows_per_language`` rows of
     every language among those that ``may_learn`` admits; the table is then labelled
     where it lies, without a shuffle.  ``score`` is the share of the text's words, from 0
-    to 1, that speaks for the predicted language.  Null texts and texts without a
-    letter are ``und`` with score 0, as is every text when there is nothing to learn
-    from.  Columns named ``lang_pred`` or ``score`` are replaced.
+    to 1, that speaks for the predicted language; ``certainty`` is the mean probability of
+    each word's own likeliest language, which stays high where a text switches.  Null texts
+    and texts without a letter are ``und`` with 0 for both.  When there is nothing to learn
+    from, every text is ``und`` with score 0 and a null certainty.  Columns with the names of
+    the added ones are replaced.
     """
     ship_package(docs.sparkSession)
     sample = labelled_sample(docs, id_col, text_col, language_col, may_learn, rows_per_language)
     sample = sample[[bool(words_of(t)) for t in sample["text"]]]
     if sample.empty:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "certainty": F.lit(None).cast("double")})
     tagger = docs.sparkSession.sparkContext.broadcast(fit_tagger(list(sample["text"]), list(sample["language"])))
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, certainty double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             parts = [tagger.value.predict(list(texts.iloc[at:at + BATCH_ROWS])) for at in range(0, len(texts), BATCH_ROWS)]
-            yield pd.DataFrame({"lang_pred": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]})
+            yield pd.DataFrame({name: [x for p in parts for x in p[k]] for k, name in enumerate(ADDED)})
         tagger.value.forget_words()
 
-    kept = [docs[c] for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    return docs.select(*kept, label(docs[text_col]).alias("_label")).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")], "_label.lang_pred", "_label.score")
+    kept = [c for c in docs.columns if c.lower() not in ADDED]
+    return docs.select(*[docs[c] for c in kept], label(docs[text_col]).alias("_label")).select(
+        *[F.col(f"`{c}`") for c in kept], *[f"_label.{c}" for c in ADDED])

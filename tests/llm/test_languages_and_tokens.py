@@ -39,9 +39,10 @@ def test_words_of_mixed_text_are_labelled_apart():
     random.seed(1)
     known = [(_text(k, 60), k) for k in SENTENCES for _ in range(12)]
     tagger = fit_tagger([t for t, _ in known], [k for _, k in known])
-    language, score = tagger.predict([_text("de", 30), _text("en", 30) + " " + _text("es", 10), "", "12 !", None])
+    language, score, certainty = tagger.predict([_text("de", 30), _text("en", 30) + " " + _text("es", 10), "", "12 !", None])
     assert language == ["de", "en", "und", "und", "und"]
     assert score[0] > 0.9 and 0.6 < score[1] < 0.9 and score[2:] == [0, 0, 0]
+    assert min(certainty[:2]) > 0.9 and certainty[2:] == [0, 0, 0]
 
 
 def test_held_out_accuracy_and_odd_rows(spark):

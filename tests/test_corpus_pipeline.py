@@ -37,3 +37,26 @@ def test_every_row_is_judged_by_its_own_text(spark, tmp_path):
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = _docs(spark, [(None, f"{question} {clean}"), (5, f"{question} {other}"), (5, clean), (None, other)])
     assert _rows(corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))) == sorted([(5, clean), (None, other)], key=str)
+
+
+SENTENCES = {
+    "de": "der Hund und die Katze schlafen heute nicht auf dem alten Sofa",
+    "en": "the dog and the cat do not sleep on this old couch today",
+    "es": "el perro y la gata no duermen hoy sobre los viejos muebles",
+    "fr": "le chien et la chatte ne dorment pas sur ce vieux canapé aujourd'hui",
+}
+
+
+def test_text_in_four_languages_stays(spark, tmp_path):
+    rows = [(n, " ".join([text] * 8), lang) for lang, text in SENTENCES.items() for n in range(5)]
+    mixed = " ".join(SENTENCES.values())
+    docs = spark.createDataFrame([*rows, (90, mixed, None), (91, "12 + 7", None), (92, None, "en")],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.recognised(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 3, 4, 90}
+
+
+def test_without_labels_all_texts_with_letters_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words"), (2, "12 + 7"), (3, None), (4, "слово")], "doc_id long, text string")
+    kept = corpus_pipeline.recognised(spark, docs.selectExpr("*", "string(null) as lang"), str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 4}
