@@ -57,14 +57,18 @@ def link_edges(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
             .groupBy("source", "target").agg(F.count("*").cast("double").alias("weight")))
 
 
-def propagated_scores(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
+def propagated_scores(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Spread trust along links and distrust against them: ``host, trust, distrust``.
 
     ``seeds`` has ``host, trust, distrust``, the shares of the random jumps that
     lead to each host; these are two personalised PageRanks, computed together.
-    Score that reaches a host without a further link is dropped, which scales all
-    scores alike.  A round joins the scores to the links and sums them by host; every
-    fourth is written to the shared folder.
+    Score that reaches a host without a further link returns to the seeds of its kind,
+    which comes to dividing each kind by its total, so both kinds add up to one.
+
+    A round joins the scores to the links between different hosts and sums them by host;
+    what a host passes to itself is summed as a geometric series.  Scores only grow, and
+    rounds go on until four of them together add less than ``tolerance`` of its total to
+    either kind.  Every fourth is written to the shared folder.
     """
     def shares(source: str, target: str, kind: str) -> DataFrame:
         out = edges.groupBy(source).agg(F.sum("weight").alias("total"))
@@ -72,16 +76,27 @@ def propagated_scores(edges: DataFrame, seeds: DataFrame, rounds: int = 12, damp
                                               F.col(target).alias("to"), (F.col("weight") / F.col("total")).alias("share"))
 
     steps = stored(shares("source", "target", "trust").unionAll(shares("target", "source", "distrust")), "link-shares")
-    start = stored(seeds.unpivot("host", ["trust", "distrust"], "kind", "jump").where("jump > 0"), "seeds")
-    jumps = start.select("kind", "host", (F.col("jump") * (1 - damping)).alias("score"))
-    scores = jumps
-    for n in range(1, rounds + 1):
-        moved = (scores.join(steps, ["kind", "host"])
-                 .select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")))
-        scores = moved.unionAll(jumps).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if n % 4 == 0 or n == rounds:
-            scores = stored(scores, "host-scores")
-    score_of = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k)
+    # A visit to a host is followed by returns over its links to itself.
+    visits = 1 / (1 - damping * F.coalesce("own_share", F.lit(0.0)))
+    own = steps.where("host = to").select("kind", "host", F.col("share").alias("own_share"))
+    moves = stored(steps.where("host <> to").join(own.withColumnRenamed("host", "to"), ["kind", "to"], "left")
+                   .select("kind", "host", "to", (F.col("share") * damping * visits).alias("share")), "host-moves")
+    start = seeds.unpivot("host", ["trust", "distrust"], "kind", "jump").where("jump > 0")
+    jumps = stored(start.join(own, ["kind", "host"], "left")
+                   .select("kind", "host", (F.col("jump") * (1 - damping) * visits).alias("score")), "seeds")
+
+    def totals(scores: DataFrame) -> dict[str, float]:
+        return {r.kind: r.total for r in scores.groupBy("kind").agg(F.sum("score").alias("total")).collect()}
+
+    scores, total, before = jumps, totals(jumps), {}
+    while any(total[k] - before.get(k, 0.0) > tolerance * total[k] for k in total):
+        for _ in range(4):
+            moved = (scores.join(moves, ["kind", "host"])
+                     .select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score")))
+            scores = moved.unionAll(jumps).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "host-scores")
+        total, before = totals(scores), total
+    score_of = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score") / total.get(k, 1.0))), F.lit(0.0)).alias(k)
                 for k in ("trust", "distrust")]
     return scores.groupBy("host").agg(*score_of)
 

@@ -47,9 +47,20 @@ def test_scores_equal_power_iteration(spark):
         share = links / np.maximum(links.sum(axis=1, keepdims=True), 1e-300)
         jumps = np.array(jump + [0] * (n - 2)) * 0.15
         score = jumps
-        for _ in range(12):
+        for _ in range(300):
             score = score @ share * 0.85 + jumps
-        assert np.allclose([got.get(str(i), (0, 0))[side] for i in range(n)], score)
+        assert np.allclose([got.get(str(i), (0, 0))[side] for i in range(n)], score / score.sum(), atol=2e-6)
+
+
+def test_distrust_reaches_far_hosts_and_dead_ends_keep_both_kinds_comparable(spark):
+    link = '<a href="http://{}/">go</a>'.format
+    # Host h30 leads to a blocked page over thirty links; the allowed page's links end at once.
+    pages = [(n, f"http://h{n}.net/", link(f"h{n - 1}.net") if n > 1 else link("bad.org")) for n in range(1, 31)]
+    pages += [(90, "http://bad.org/", None), (91, "http://good.org/", link("end.net")), (92, "http://end.net/", None)]
+    rules = [Rule("block", "bad.org", "/"), Rule("allow", "good.org", "/")]
+    got = {r.page_id: r for r in judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
+    assert [got[n].verdict for n in range(1, 31)] == ["block"] * 30 and got[92].verdict == "allow"
+    assert abs(sum(r.trust for r in got.values()) - 1) < 1e-5 and abs(sum(r.distrust for r in got.values()) - 1) < 1e-5
 
 
 def test_top_k_equals_brute_force(spark):
