@@ -88,9 +88,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Which piece of which document lies where in the training sequences."""
+    """The training sequences: token ids of every piece of a document, and where it lies."""
     _small_batches(spark)
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False)
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).drop("ids_crc32")
 
 
 STAGES = [

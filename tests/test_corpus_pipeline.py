@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -60,3 +63,9 @@ def test_without_labels_all_texts_with_letters_stay(spark, tmp_path):
     docs = spark.createDataFrame([(1, "some words"), (2, "12 + 7"), (3, None), (4, "слово")], "doc_id long, text string")
     kept = corpus_pipeline.recognised(spark, docs.selectExpr("*", "string(null) as lang"), str(tmp_path))
     assert {r.doc_id for r in kept.collect()} == {1, 4}
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_sequences_hold_their_tokens(spark, tmp_path):
+    pieces = corpus_pipeline.packed(spark, _docs(spark, [(1, _text(1)), (2, _text(2))]), str(tmp_path)).collect()
+    assert {p.doc_id for p in pieces} == {1, 2} and all(len(p.ids) == p.length > 0 for p in pieces)
