@@ -1,8 +1,11 @@
 """Texts of common licences: one-line statements, file notices and whole licences.
 
 Names are SPDX identifiers; an identifier may have several texts.
+Whole licences of many pages lie in the folder ``license_texts``, a file for each.
 """
 
+from importlib.resources import files
+
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
@@ -70,4 +73,8 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+            for file in files("deskline.llm").joinpath("license_texts").iterdir() if file.name.endswith(".txt")),
 ]

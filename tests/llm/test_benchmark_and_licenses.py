@@ -70,6 +70,22 @@ def test_licences_whole_by_paragraph_and_by_line(spark):
     assert find_licenses(table.where("false")).count() == 0
 
 
+def test_licences_of_several_paragraphs_and_inside_lines(spark):
+    mit = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 500)
+    mit = mit.replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
+    gpl = next(text for name, text in TEMPLATES if name == "GPL-3.0" and 500 < len(text) < 1000)
+    gpl = gpl.replace("version.\nThis", "version.\n\nThis").replace("details. You", "details.\n\nYou")
+    assert mit.count("\n\n") == gpl.count("\n\n") == 2
+    names = "Apache-2.0 GPL-2.0 GPL-3.0 MPL-2.0 CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0".split()
+    whole = {name: max((t for n, t in TEMPLATES if n == name), key=len) for name in names}
+    prose = "\n\n".join(f"Paragraph {n} tells of the garden. It has {n} trees and a wall." for n in range(60))
+    docs = [(1, f"Copyright (c) 2020 A. Nyone\n\n{mit}\n\n{prose}"), (2, f"{prose}\n\n{gpl}\n\n{prose}"),
+            (3, "We wrote a tool. Released under the MIT License. It sorts the mail by size and date, and prints a list."), (4, prose)]
+    docs += [(10 + n, f"{prose}\n\n{text}\n\n{prose}") for n, text in enumerate(whole.values())]
+    got = {r.doc_id: r.licenses for r in find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: ["MIT"], 2: ["GPL-3.0"], 3: ["MIT"], 4: []} | {10 + n: [name] for n, name in enumerate(whole)}
+
+
 def test_scans_run_no_python(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     for df in (find_licenses(docs), contamination(docs, spark.createDataFrame([(1, "a")], "item_id long, text string"))):
