@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm import decontaminate, language_id, license_scan, packing, passages, sharding, simhash, token_counts, topk, url_filter
+from deskline.llm import (
+    decontaminate,
+    divergence,
+    fill_in_middle,
+    language_id,
+    license_scan,
+    packing,
+    passages,
+    sharding,
+    simhash,
+    token_counts,
+    topk,
+    url_filter,
+)
 
 
 PAGE_RULES = (
@@ -88,3 +101,16 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without the passages of 400 bytes or more that occur elsewhere."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return passages.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each source departs from the others in its language, and by which terms."""
+    return divergence.audit_divergence(_table(spark, tables_dir, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: cuts, and digests of the output and its way back."""
+    made = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
