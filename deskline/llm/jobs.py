@@ -13,6 +13,7 @@ from deskline.llm import (
     fill_in_middle,
     language_id,
     license_scan,
+    minhash,
     packing,
     passages,
     sharding,
@@ -103,6 +104,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return passages.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return minhash.near_duplicate_sets(_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the word use of each source departs from the others in its language, and by which terms."""
     return divergence.audit_divergence(_table(spark, tables_dir, "documents"))
