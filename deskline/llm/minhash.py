@@ -161,7 +161,7 @@ def _confirmed(groups: DataFrame, texts: DataFrame, shingle_words: int, percent:
     """Links ``a, b`` among the nodes of each candidate group, confirmed on full shingle sets."""
     blocks = groups.groupBy("root").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks")
-    placed = (groups.join(blocks, "root").join(texts, ["id_hash", "text_hash"])
+    placed = (groups.join(blocks, "root").hint("merge").join(texts, ["id_hash", "text_hash"])
               .select("root", "node", "body", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
               .select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "body"))
     return (placed.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
