@@ -30,8 +30,10 @@ from deskline.workers import ship_package
 #: of 0.8 one pair in 600,000 shares no band, at 0.9 fewer than one in 10**14.
 BAND_VALUES = 6
 BANDS = 44
-#: Shingles that one task compares at a time; a larger group of candidates is cut into pairs of blocks.
+#: Shingles in a block at most; pairs of blocks are compared by separate tasks.
 BLOCK_SHINGLES = 1_000_000
+#: Groups of candidates with more shingles than this are spread over tasks in proportion to their size.
+TASK_SHINGLES = 4_000
 _PERMUTED_AT_ONCE = 2048
 
 _random = np.random.default_rng(7)
@@ -159,7 +161,9 @@ def _compare(shingle_words: int, percent: int):
 
 def _confirmed(groups: DataFrame, texts: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
     """Links ``a, b`` among the nodes of each candidate group, confirmed on full shingle sets."""
-    blocks = groups.groupBy("root").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
+    size = F.sum("n_shingles")
+    blocks = groups.groupBy("root").agg(
+        F.greatest(F.ceil(size / block_shingles), F.ceil(F.sqrt(size / TASK_SHINGLES))).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks")
     placed = (groups.join(blocks, "root").hint("merge").join(texts, ["id_hash", "text_hash"])
               .select("root", "node", "body", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
