@@ -25,7 +25,7 @@ from deskline.schema import (
     STORED_ENCODER,
 )
 from deskline.sources import tables
-from deskline.sources.documents import documents_from_listing
+from deskline.sources.documents import documents_from_folder, documents_from_listing
 from deskline.sources.vectors import (
     VECTOR_COLUMNS,
     read_vector_table,
@@ -61,16 +61,19 @@ def embed_texts_job(spark: SparkSession, tables_dir: str, encoder: Encoder | Non
                          .select(F.lit("query").alias("kind"), "text", "embedding")))
 
 
-def embedded_chunks(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:
+def with_vectors(chunks: DataFrame, encoder: Encoder) -> DataFrame:
     """Chunk rows with vectors, encoder name and width."""
-    enc = encoder or default_encoder()
-    chunks = chunk_rows(spark, tables_dir)
-    return (embed(chunks, "chunk_text", enc, "document")
-            .withColumn("encoder", F.lit(enc.name))
-            .withColumn("dim", F.lit(enc.dim).cast("int"))
+    return (embed(chunks, "chunk_text", encoder, "document")
+            .withColumn("encoder", F.lit(encoder.name))
+            .withColumn("dim", F.lit(encoder.dim).cast("int"))
             .select(*VECTOR_COLUMNS))
 
 
+def embedded_chunks(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:
+    """The chunks of the knowledge base with their vectors."""
+    return with_vectors(chunk_rows(spark, tables_dir), encoder or default_encoder())
+
+
 # Bumped whenever chunking or the stored vector layout changes.
 INDEX_FORMAT = 1
 
@@ -92,6 +95,17 @@ def build_knowledge_index(spark: SparkSession, tables_dir: str, encoder: Encoder
     return written
 
 
+def index_markdown_folder(spark: SparkSession, folder: str, encoder: Encoder | None = None) -> DataFrame:
+    """Build the vector table of a folder tree of Markdown files, replacing the folder's previous build.
+
+    One row per chunk: ``path`` relative to the folder, chunk_no, chunk_text, encoder, dim, embedding.
+    """
+    enc = encoder or default_encoder()
+    chunks = chunk_documents(documents_from_folder(spark, folder), keep=("path",))
+    written = write_vector_table(with_vectors(chunks, enc), vector_table_path(spark, folder, enc))
+    return written.drop("file_id")
+
+
 def knowledge_index(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """The stored vector table, built anew first if the files have changed since or there is none.
 
@@ -268,6 +282,41 @@ def retrieve_ticket_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retrieve_hits(query_vectors(spark, tables_dir, enc), knowledge_index(spark, tables_dir, enc))
 
 
+def retrieval_agreement_with_stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per encoder of the stored index, how often its top hits include the rebuilt index's top document.
+
+    Both are asked for the ticket descriptions that the encoder has embedded; the latest
+    usable vector of each counts.
+    """
+    usable = F.col("embedding").isNotNull() & (F.size("embedding") == F.col("dim"))
+    asked = tables.query_vectors(spark, tables_dir).where(usable)
+    latest = F.max(F.struct("embedded_at", "query_id", "embedding")).alias("latest")
+    asked = storage.cut_lineage(asked.groupBy("encoder", "short_description").agg(latest)
+                                .select("encoder", "short_description", "latest.embedding"))
+    rebuilt = retrieve_hits(embed(spread(asked.select("short_description").distinct()), "short_description", None, "query"),
+                            knowledge_index(spark, tables_dir), 1)
+    return hit_agreement(asked, tables.kb_vectors(spark, tables_dir).where(usable), rebuilt)
+
+
+def hit_agreement(asked: DataFrame, stored: DataFrame, top_hits: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
+    """encoder, n_texts, n_agree, share: texts whose ``top_hits`` document is among their k nearest stored ones.
+
+    ``asked`` has one vector per encoder and text.  Vectors of different encoders cannot be
+    compared, so each encoder's are searched on their own.
+    """
+    keys = ["file_id", "chunk_no"]
+    hits = asked.sparkSession.createDataFrame([], "encoder string, short_description string, file_id bigint")
+    for (encoder,) in asked.select("encoder").distinct().collect():  # a few names
+        nearest = knn_join(asked.where(F.col("encoder") == encoder), stored.where(F.col("encoder") == encoder), k,
+                           query_id="short_description", query_vec="embedding", corpus_keys=keys, corpus_vec="embedding")
+        hits = hits.unionByName(nearest.select(F.lit(encoder).alias("encoder"), "short_description", "file_id"))
+    agreed = (hits.join(top_hits.select("short_description", "file_id"), ["short_description", "file_id"], "left_semi")
+              .select("encoder", "short_description").distinct().withColumn("agrees", F.lit(1)))
+    return (asked.select("encoder", "short_description").join(agreed, ["encoder", "short_description"], "left")
+            .groupBy("encoder").agg(F.count("*").alias("n_texts"), F.count("agrees").alias("n_agree"))
+            .withColumn("share", F.col("n_agree") / F.col("n_texts")))
+
+
 def approx_hits(queries: DataFrame, chunks: DataFrame, k: int = K_NEIGHBORS, n_lists: int | None = None,
                 n_probe: int | None = None, seed: int = 42) -> DataFrame:
     """Near-nearest chunks by an inverted-file search.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from deskline import storage
-from deskline.functions.text import overlap_score
+from deskline.functions.text import grounding_score, overlap_score
 from deskline.operators.embedding import Encoder, default_encoder, embed
 from deskline.operators.generation import ContextExcerptGenerator, Generator, generate_responses
 from deskline.operators.intake import CHECKED_FIELDS, complete_to_ticket, dedupe_submissions, validate
@@ -167,6 +167,24 @@ def score_faithfulness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("reply_id", "number", "faithfulness")
 
 
+def score_reply_grounding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each logged reply rests on the knowledge retrieved for its ticket.
+
+    ``grounding`` is null for replies without words and for those whose ticket is unknown.
+    """
+    replies = tables.agent_replies(spark, tables_dir).select("reply_id", "number", "response")
+    asked = storage.cut_lineage(current_tickets(spark, tables_dir, ["short_description"])
+                                .join(replies.select("number").distinct(), "number", "left_semi")
+                                .select("number", "short_description"))
+    texts = asked.select("short_description").distinct()
+    queries = storage.cut_lineage(embed(spread(texts), "short_description", default_encoder(), "query"))
+    contexts = build_context(queries, retrieve_hits(queries, knowledge_index(spark, tables_dir)))
+    known = salted_lookup_join(asked, contexts, ["short_description"]).select("number", "context")
+    return (replies.join(known, "number", "left")
+            .select("reply_id", "number", F.when(F.col("context").isNotNull(),
+                                                 grounding_score(F.col("context"), F.col("response"))).alias("grounding")))
+
+
 def faithfulness_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean overlap score per (ticket category, generator model)."""
     current = current_tickets(spark, tables_dir, ["short_description", "category"])

@@ -42,6 +42,10 @@ def kb_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "kb_vectors")
 
 
+def query_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "query_vectors")
+
+
 def agent_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_scan(read_table(spark, tables_dir, "agent_replies"), "reply_id")
 

@@ -24,7 +24,7 @@ def landed(spark, sf001):
         if name.startswith(("tickets", "agent_replies", "intake_events")):
             spark.read.parquet(os.path.join(sf001, name)).repartition(3).write.parquet(os.path.join(folder, name))
         elif name.startswith(("kb_", "ticket_workbooks")):
-            shutil.copy(os.path.join(sf001, name), folder)
+            shutil.copyfile(os.path.join(sf001, name), os.path.join(folder, name))
     return folder
 
 
