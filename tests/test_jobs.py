@@ -307,15 +307,40 @@ def test_answers_stored_before_a_crash_are_not_requested_again(spark):
 
     folder = tempfile.mkdtemp(prefix="gen-log-", dir="/tmp")
     store = storage.new_run_path(spark, "responses-crash-test")
-    prompts = spark.createDataFrame([(f"prompt {i}",) for i in range(10)], "prompt string")
-    crash_log = os.path.join(folder, "crash.log")
+    texts = {f"prompt {i}" for i in range(40)}
+    prompts = spark.createDataFrame([(t,) for t in texts], "prompt string")
+
+    def calls(name: str) -> list[str]:
+        with open(os.path.join(folder, name)) as fh:
+            return fh.read().splitlines()
+
     with pytest.raises(Exception):
-        generate_responses(prompts, _LoggingGenerator(crash_log, crash_after=5), max_concurrency=1,
-                           store=store, calls_per_write=2).collect()
-    stored = spark.read.parquet(store).select("prompt").distinct().count()
-    assert stored == 4
-    log = os.path.join(folder, "rerun.log")
-    out = generate_responses(prompts, _LoggingGenerator(log), max_concurrency=1, store=store).collect()
-    assert sorted(r.response for r in out) == sorted(f"prompt {i}" for i in range(10))
-    with open(log) as fh:
-        assert len(fh.readlines()) == 6
+        generate_responses(prompts, _LoggingGenerator(os.path.join(folder, "crash"), crash_after=25), max_concurrency=1,
+                           store=store, prompts_per_batch=4).collect()
+    stored = {r.prompt for r in spark.read.parquet(store).collect()}
+    assert len(stored) > 10
+    out = generate_responses(prompts, _LoggingGenerator(os.path.join(folder, "rerun")), max_concurrency=1, store=store).collect()
+    assert {r.response for r in out} == texts and len(out) == 40
+    assert sorted(calls("rerun")) == sorted(texts - stored)
+    # Only the batch that crashed is asked for twice.
+    assert len(set(calls("crash")) & set(calls("rerun"))) < 10
+
+
+def test_answers_of_another_temperature_are_not_reused(spark):
+    class _Thermometer:
+        """Replies with its temperature; made up for the test."""
+
+        name = "thermometer"
+
+        def open(self, temperature):
+            self.temperature = temperature
+
+        def generate(self, prompt):
+            return self.temperature
+
+    store = storage.new_run_path(spark, "responses-temperature-test")
+    prompts = spark.createDataFrame([("a",)], "prompt string")
+    for temperature in (0.7, 0.0, 0.7):
+        got = generate_responses(prompts, _Thermometer(), store=store, temperature=temperature).collect()
+        assert [tuple(r) for r in got] == [("a", str(temperature), None)]
+    assert spark.read.parquet(store).count() == 2
