@@ -206,39 +206,36 @@ def refresh_knowledge_index(spark: SparkSession, tables_dir: str, encoder: Encod
                             target: str | None = None) -> DataFrame:
     """Bring the stored vectors up to date, re-embedding only files that changed.
 
-    The state judged is the table at ``target`` once it exists, else the
-    landed vector table.  Files whose status is 'current' keep their rows
-    unchanged; other current documents are chunked and embedded again with
-    ``encoder`` (stamped with the time of this run); rows of files no longer
-    in the knowledge base vanish.  When every file is current and none was
-    removed, nothing is written.
+    The state judged is the table at ``target`` once it exists, else the landed vector
+    table.  Documents whose status is not 'current' are chunked and embedded again with
+    ``encoder``, stamped with the time of this run; rows of files no longer in the
+    knowledge base vanish.  The table has a partition for each file, and only those of
+    changed files are overwritten, so an interrupted run leaves all others whole.
     """
     enc = encoder or HashedTokenEncoder(dim=STORED_DIM, name=STORED_ENCODER)
-    target = target or storage.output_path(spark, "refreshed_vectors", tables_dir)
+    target = target or storage.output_path(spark, "vectors-by-file", tables_dir)
+    columns = [*VECTOR_COLUMNS, "indexed_at"]
+    # A file without chunks is one row without text: overwriting cannot leave a partition empty.
+    has_text = F.col("chunk_text").isNotNull()
     existing = storage.try_read_parquet(spark, target)
-    state = existing if existing is not None else tables.kb_vectors(spark, tables_dir)
-    status = index_status(spark, tables_dir, enc.name, enc.dim, vectors=state)
+    state = tables.kb_vectors(spark, tables_dir) if existing is None else existing.where(has_text)
+    documents = read_documents(spark, tables_dir)
+    empty = documents.where(F.col("text") == "").select("file_id", F.lit(True).alias("is_empty"))
     # An empty document has no chunks; 'missing' is its settled state, not work to do.
-    empty = read_documents(spark, tables_dir).filter(F.col("text") == "").select("file_id", F.lit(True).alias("empty"))
-    status = storage.cut_lineage(
-        status.join(empty, "file_id", "left")
-        .filter(~((F.col("status") == "missing") & F.coalesce(F.col("empty"), F.lit(False))))
-        .drop("empty"))
-    if existing is not None and status.filter(F.col("status") != "current").isEmpty():
-        return existing.select(*VECTOR_COLUMNS)
-    keep_ids = status.filter(F.col("status") == "current").select("file_id")
-    redo_ids = status.filter(F.col("status").isin("missing", "moved", "encoder", "stale")).select("file_id")
-    kept = state.join(keep_ids, "file_id", "left_semi").select(*VECTOR_COLUMNS, "indexed_at")
-    docs = read_documents(spark, tables_dir).join(redo_ids, "file_id", "left_semi")
-    fresh = chunk_documents(spread(docs, "file_id"), CHUNK_SIZE, CHUNK_OVERLAP, keep=("path",))
-    fresh = (embed(fresh, "chunk_text", enc, "document")
-             .withColumn("encoder", F.lit(enc.name)).withColumn("dim", F.lit(enc.dim).cast("int"))
-             .withColumn("indexed_at", F.current_timestamp())
-             .select(*VECTOR_COLUMNS, "indexed_at"))
-    # The new state is materialized first: the target may be the table it was read from.
-    new_state = storage.cut_lineage(kept.unionByName(fresh))
-    new_state.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*VECTOR_COLUMNS)
+    status = storage.cut_lineage(index_status(spark, tables_dir, enc.name, enc.dim, vectors=state)
+                                 .join(empty, "file_id", "left")
+                                 .where("status <> 'missing' or is_empty is null"))
+    changed = status.where("status <> 'current'").select("file_id")
+    chunks = chunk_documents(spread(documents.join(changed, "file_id", "left_semi"), "file_id"), keep=("path",))
+    fresh = storage.cut_lineage(with_vectors(chunks, enc).withColumn("indexed_at", F.current_timestamp()).select(columns))
+    if existing is None:
+        rows = state.join(status.where("status = 'current'"), "file_id", "left_semi").select(columns).unionByName(fresh)
+    else:
+        rows = fresh.unionByName(changed.join(fresh, "file_id", "left_anti"), allowMissingColumns=True)
+    if existing is None or not changed.isEmpty():
+        (rows.withColumn("file", F.col("file_id")).repartition("file")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(target))
+    return spark.read.parquet(target).where(has_text).select(*VECTOR_COLUMNS)
 
 
 def refresh_knowledge_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,12 +53,34 @@ def test_ticket_merge_keeps_numbers_absent_from_the_next_batch(spark, landed):
     assert {r.number for r in merged.select("number").collect()} == numbers | {"INC-new"}
 
 
-def test_second_refresh_writes_nothing(spark, landed):
-    first = knowledge.refresh_knowledge_index_job(spark, landed).count()
-    target = storage.output_path(spark, "refreshed_vectors", landed).replace("file:", "")
-    files = sorted(os.listdir(target))
-    assert knowledge.refresh_knowledge_index_job(spark, landed).count() == first
-    assert sorted(os.listdir(target)) == files
+def test_refresh_overwrites_changed_files_only(spark, landed):
+    def stored_files() -> dict[str, set]:
+        """Files of the stored table and their times of change, by knowledge file."""
+        target = storage.output_path(spark, "vectors-by-file", landed).replace("file:", "")
+        return {d: {(f, os.stat(os.path.join(target, d, f)).st_mtime_ns) for f in os.listdir(os.path.join(target, d))}
+                for d in os.listdir(target) if d.startswith("file=")}
+
+    first = knowledge.refresh_knowledge_index_job(spark, landed)
+    chunks, before = first.groupBy("file_id").count().collect(), stored_files()
+    assert knowledge.refresh_knowledge_index_job(spark, landed).count() == sum(r["count"] for r in chunks)
+    assert stored_files() == before
+
+    changed, emptied, removed, *kept = sorted(r.file_id for r in chunks)
+    path = os.path.join(landed, "kb_files.parquet")
+    files = spark.read.parquet(path)
+    # One file gets new text, one loses its text and one goes; made up for the test.
+    files = files.where(F.col("file_id") != removed).withColumns({
+        "content": F.when(F.col("file_id") == changed, "new text").when(F.col("file_id") == emptied, "").otherwise(F.col("content")),
+        "modified_at": F.when(F.col("file_id").isin(changed, emptied), F.current_timestamp()).otherwise(F.col("modified_at"))})
+    pq.write_table(files.toArrow(), path)
+    spark.catalog.refreshByPath(path)
+    rows = knowledge.refresh_knowledge_index_job(spark, landed).collect()
+    assert {r.file_id for r in rows} == {changed, *kept}
+    assert [r.chunk_text for r in rows if r.file_id == changed] == ["new text"]
+    after = stored_files()
+    assert {d for d in before if after[d] != before[d]} == {f"file={i}" for i in (changed, emptied, removed)}
+    assert knowledge.refresh_knowledge_index_job(spark, landed).count() == len(rows)
+    assert stored_files() == after
 
 
 def test_cache_keeps_its_first_answer(spark, landed):
