@@ -2,9 +2,10 @@
 
 A byte goes if it lies in a string of ``length`` bytes that also starts elsewhere.
 Hashing every such string of a corpus costs eight times its size, so starts are first
-settled in groups.  A sample of positions is chosen by content: those whose hash is
-the smallest nearby, about every hundredth.  Equal strings hold equal samples, so all
-starts with the same first sample form a group in every copy, and
+settled in groups.  The sample of a start is the position with the smallest hash among
+those just behind it, so neighbours mostly share theirs, about a hundred at a time.
+Equal strings hold equal samples, so starts with one sample form a group in every
+copy, and
 
 * a group whose core, the bytes that all its strings share, is unique holds no repeat;
 * a group that occurs twice with all its bytes is repeated throughout;
@@ -25,17 +26,16 @@ from pyspark.sql import functions as F
 from deskline.llm.tables import stored
 from deskline.workers import ship_package
 
-#: A sample has the smallest hash among this many positions on either side, over so many bytes.
-REACH, GRAM = 50, 16
-#: Starts that may share a first sample; those further from theirs form groups of one.
-GROUP = 200
-MIN_LENGTH = 2 * REACH + GRAM + GROUP
+#: A start's sample lies at most this far behind it; hashes that choose it cover so many bytes.
+REACH, GRAM = 200, 16
+MIN_LENGTH = REACH + GRAM
 #: Bytes hashed together; each takes about 60 bytes of memory.
 BLOCK_BYTES = 1 << 19
 #: Marked stretches that may be broadcast (some 30 bytes each); more are joined by shuffle.
 BROADCAST_MARKS = 3_000_000
 
 _BASE = 0x9E3779B97F4A7C15
+_HIGH = np.uint64(0xFFFFFFFF << 32)
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -63,46 +63,30 @@ class HashedBytes:
         return ((self._sums[start + length] - self._sums[start]) * self._inverse[start]).view(np.int64)
 
     def samples(self) -> np.ndarray:
-        """Positions whose hash is smaller than all within reach, the first of equals."""
+        """For every position, the one with the smallest hash from there up to ``REACH`` on; the first of equals."""
         n = len(self._sums) - GRAM
-        if n <= 2 * REACH:
-            return np.empty(0, np.int64)
         value = (self._sums[GRAM:] - self._sums[:-GRAM]) * self._inverse[:n]
-        value = ((value ^ (value >> np.uint64(31))) * np.uint64(_BASE) >> np.uint64(32)).astype(np.uint32)
-        lowest, width = value, 1
-        while 2 * width <= REACH:
+        value = (value ^ (value >> np.uint64(31))) * np.uint64(_BASE)
+        lowest, width = value & _HIGH | np.arange(n, dtype=np.uint64), 1
+        while 2 * width <= REACH + 1:
             lowest = np.minimum(lowest[:-width], lowest[width:])
             width *= 2
-        if width < REACH:
-            lowest = np.minimum(lowest[:len(lowest) - (REACH - width)], lowest[REACH - width:])
-        here = value[REACH:n - REACH]
-        return np.flatnonzero((here < lowest[:len(here)]) & (here <= lowest[REACH + 1:][:len(here)])) + REACH
+        rest = REACH + 1 - width
+        return (np.minimum(lowest[:len(lowest) - rest], lowest[rest:]) & ~_HIGH).astype(np.int64)
 
 
 def start_groups(data: HashedBytes, begin: np.ndarray, end: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Groups of starts in the documents that occupy ``begin:end``: document, first, last, core, whole."""
-    samples = data.samples()
-    doc = np.searchsorted(end, samples, side="right")
-    inside = doc < len(end)
-    samples, doc = samples[inside], doc[inside]
-    before = np.concatenate([[-GROUP - REACH], samples[:-1]])
-    first = np.maximum(np.maximum(begin[doc], before - REACH + 1), samples - REACH - GROUP + 1)
-    last = np.minimum(samples - REACH, end[doc] - length)
-    held = first <= last
-    samples, doc, first, last = samples[held], doc[held], first[held], last[held]
-    core = data.hashes(samples - REACH, length - GROUP + 1)
-    whole = data.hashes(first, last - first + length)
-    # Starts in no group: a text may run on without a sample.
-    change = np.zeros(int(end[-1]) + 2, np.int32)
-    long_enough = end - begin >= length
-    np.add.at(change, begin[long_enough], 1)
-    np.add.at(change, end[long_enough] - length + 1, -1)
-    np.add.at(change, first, -1)
-    np.add.at(change, last + 1, 1)
-    alone = np.flatnonzero(np.cumsum(change) > 0)
-    single = data.hashes(alone, length)
-    return (np.concatenate([doc, np.searchsorted(end, alone, side="right")]), np.concatenate([first, alone]),
-            np.concatenate([last, alone]), np.concatenate([core, single]), np.concatenate([whole, single]))
+    """Groups of starts in the documents that occupy ``begin:end``: document, first, last, core, whole.
+
+    Every document has at least ``length`` bytes.
+    """
+    size = end - begin - length + 1
+    start = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+    sample = data.samples()[start]
+    new = np.flatnonzero(np.diff(sample, prepend=-1))
+    first, last, sample = start[new], start[np.append(new[1:], len(start)) - 1], sample[new]
+    return (np.searchsorted(end, first, side="right"), first, last, data.hashes(sample, length - REACH),
+            data.hashes(first, last - first + length))
 
 
 def _blocks(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, HashedBytes, np.ndarray, np.ndarray]]:
@@ -174,17 +158,17 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     return sure.unionAll(edges.where("not open").select("text_key", "first", "last")).unionAll(found)
 
 
-def cut_out(body: bytes, firsts: np.ndarray, lasts: np.ndarray, length: int) -> tuple[int, int, bytes]:
-    """Removed bytes, removed runs and what is left, given the starts of repeated strings."""
+def removed_runs(firsts: np.ndarray, lasts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the bytes covered by repeated strings begin and end, given the starts of these strings."""
     order = np.argsort(firsts, kind="stable")
     begin, end = firsts[order], np.maximum.accumulate(lasts[order] + length)
     new = np.concatenate([[True], begin[1:] > end[:-1]])
-    begin, end = begin[new], end[np.concatenate([new[1:], [True]])]
-    kept, at = [], 0
-    for a, b in zip(begin.tolist(), end.tolist(), strict=True):
-        kept.append(body[at:a])
-        at = b
-    return int((end - begin).sum()), len(begin), b"".join([*kept, body[at:]])
+    return begin[new], end[np.concatenate([new[1:], [True]])]
+
+
+def cut_out(body: bytes, begins: np.ndarray, ends: np.ndarray) -> bytes:
+    """What is left of a text without these runs."""
+    return b"".join(body[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(body)], strict=True))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
@@ -204,16 +188,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     body = F.coalesce(docs[text_col].cast("binary"), F.lit(b""))
     rows = docs.select(F.struct(*columns).alias("row"), F.xxhash64(docs[id_col], body).alias("text_key"), body.alias("body"))
     starts = stored(repeated_starts(rows.select("text_key", "body"), length), "repeated-starts")
-    # Repeated rows share a key, so each of their starts is listed once.
-    spans = stored(starts.distinct().groupBy("text_key").agg(
-        F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts")), "repeated-spans")
 
-    @F.pandas_udf("n_removed long, n_spans long, kept binary")
-    def cut(bodies: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut_out(b, f, l, length) if f is not None else (0, 0, b)
-                             for b, f, l in zip(bodies, firsts, lasts, strict=True)], columns=["n_removed", "n_spans", "kept"])
+    @F.pandas_udf("begins array<int>, ends array<int>")
+    def runs(firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([removed_runs(f, l, length) for f, l in zip(firsts, lasts, strict=True)], columns=["begins", "ends"])
 
-    joined = rows.join(_limited(spans, starts.count()), "text_key", "left")
-    return (joined.withColumn("cut", cut("body", "firsts", "lasts"))
-            .select("row.*", "cut.kept", F.octet_length("body").cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans",
-                    F.sha2("cut.kept", 256).alias("kept_sha256")))
+    # Repeated rows share a key, so each of their starts is listed once.
+    spans = stored(starts.distinct().groupBy("text_key").agg(
+        F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+        .select("text_key", runs("firsts", "lasts").alias("runs")).select("text_key", "runs.*"), "repeated-spans")
+
+    @F.pandas_udf("binary")
+    def cut(bodies: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([b if x is None else cut_out(b, x, y) for b, x, y in zip(bodies, begins, ends, strict=True)])
+
+    n_runs = spans.agg(F.coalesce(F.sum(F.size("begins")), F.lit(0))).first()[0]
+    joined = rows.join(_limited(spans, n_runs), "text_key", "left")
+    return (joined.withColumn("kept", cut("body", "begins", "ends"))
+            .select("row.*", "kept", F.octet_length("body").cast("long").alias("n_bytes"),
+                    (F.octet_length("body") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                    F.coalesce(F.size("begins"), F.lit(0)).cast("long").alias("n_spans"),
+                    F.sha2("kept", 256).alias("kept_sha256")))
