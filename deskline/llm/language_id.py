@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskline.llm.memory import release_memory
 from deskline.workers import ship_package
 
 UNKNOWN = "und"
@@ -26,14 +27,15 @@ BUCKETS = 1 << 16
 #: Words per training chain and the longest run of one language in it.
 CHAIN_WORDS, RUN_WORDS = 32, 24
 CACHED_WORDS = 120_000
-#: Texts labelled together.
-BATCH_ROWS = 500
+#: Texts labelled together, and new words scored together; a word has some 40 features.
+BATCH_ROWS, SCORED_WORDS = 250, 4_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters, in lower case."""
-    return _LETTERS.findall(text.lower()) if text else []
+    """Runs of letters, in lower case; fractions and Roman numerals of one character are none."""
+    found = _LETTERS.findall(text.lower()) if text else []
+    return found if all(map(str.isalpha, found)) else re.findall("[^ ]+", "".join(c if c.isalpha() else " " for c in " ".join(found)))
 
 
 def ngram_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +96,8 @@ class WordTagger:
         new = list({w for words in texts for w in words if w not in self._known})
         if new:
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new)), strict=True))
-            self._scores = np.concatenate([self._scores, self.word_scores(new)])
+            parts = [self.word_scores(new[at:at + SCORED_WORDS]) for at in range(0, len(new), SCORED_WORDS)]
+            self._scores = np.concatenate([self._scores, *parts])
         return self._scores[[self._known[w] for words in texts for w in words]]
 
     def passes(self, scores: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,6 +232,7 @@ def identify_languages(docs: DataFrame, may_learn: Column, id_col: str = "doc_id
             parts = [tagger.value.predict(list(texts.iloc[at:at + BATCH_ROWS])) for at in range(0, len(texts), BATCH_ROWS)]
             yield pd.DataFrame({name: [x for p in parts for x in p[k]] for k, name in enumerate(ADDED)})
         tagger.value.forget_words()
+        release_memory()
 
     kept = [c for c in docs.columns if c.lower() not in ADDED]
     return docs.select(*[docs[c] for c in kept], label(docs[text_col]).alias("_label")).select(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskline.llm.components import connected_components
+from deskline.llm.memory import release_memory
 from deskline.llm.tables import stored
 from deskline.workers import ship_package
 
@@ -56,8 +57,10 @@ def with_fingerprint(docs: DataFrame, text_col: str, shingle_words: int, out: st
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([simhash64(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+    def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(np.array([simhash64(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+        release_memory()
 
     return docs.withColumn(out, fingerprint(F.col(text_col)))
 
@@ -132,6 +135,7 @@ def _compare(max_bits: int):
                 keys, prints = keys[whole:], prints[whole:]
         if len(prints):
             yield links(keys, prints)
+        release_memory()
 
     return compare
 

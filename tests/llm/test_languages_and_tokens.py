@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deskline.llm.language_id import fit_tagger, identify_languages
+from deskline.llm.language_id import fit_tagger, identify_languages, words_of
 from deskline.llm.packing import assign, pack_documents
 from deskline.llm.token_counts import CountingTransducer, count_tokens
 
@@ -113,3 +113,8 @@ def test_packed_pieces_hold_every_id_once(spark):
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert list(sequence["offset"]) == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 64
     assert pack_documents(docs.where("false"), path).count() == 0
+
+
+@pytest.mark.parametrize("text, words", [("12 ½ Ⅷ m²", ["m"]), ("½", []), ("Ab½cd Éa", ["ab", "cd", "éa"]), ("a_b1c", ["a", "b", "c"]), (None, [])])
+def test_words_consist_of_letters(text, words):
+    assert words_of(text) == words
