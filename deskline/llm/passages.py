@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskline.llm.memory import release_memory
 from deskline.llm.tables import stored
 from deskline.workers import ship_package
 
@@ -31,7 +32,7 @@ REACH, GRAM = 200, 16
 MIN_LENGTH = REACH + GRAM
 #: Bytes hashed together; each takes about 60 bytes of memory.
 BLOCK_BYTES = 1 << 19
-#: Marked stretches that may be broadcast (some 30 bytes each); more are joined by shuffle.
+#: Marked stretches that may be broadcast (up to 100 bytes each); more are joined by shuffle.
 BROADCAST_MARKS = 3_000_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -105,6 +106,7 @@ def _find_groups(length: int) -> Callable:
                 doc, first, last, core, whole = start_groups(data, begin, end, length)
                 yield pd.DataFrame({"text_key": rows["text_key"].to_numpy()[doc], "first": first - begin[doc],
                                     "last": last - begin[doc], "core": core, "whole": whole})
+        release_memory()
 
     return find
 
@@ -121,6 +123,7 @@ def _hash_starts(length: int) -> Callable:
                 # Only open starts are asked for again; the others need no address.
                 yield pd.DataFrame({"string": data.hashes(begin[doc] + start, length), "start": np.where(is_open, start, 0),
                                     "text_key": np.where(is_open, rows["text_key"].to_numpy()[doc], 0), "open": is_open})
+        release_memory()
 
     return hash_starts
 
@@ -148,9 +151,10 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     edges = stored(edges.join(wholes, "whole").select(
         "text_key", "first", "last", (F.col("n") == 1).alias("open"),
         (F.col("speaker") == F.struct("text_key", "first")).alias("speaks")), "edges")
-    marks = edges.where("speaks").groupBy("text_key").agg(
+    speaking = edges.where("speaks")
+    marks = speaking.groupBy("text_key").agg(
         F.collect_set(F.struct("first", "last", "open")).alias("marks"))
-    strings = stored(texts.join(_limited(marks, edges.count()), "text_key").mapInPandas(
+    strings = stored(texts.join(_limited(marks, speaking.count()), "text_key").mapInPandas(
         _hash_starts(length), "string long, start int, text_key long, open boolean"), "edge-strings")
     twice = stored(strings.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
     found = strings.where("open").join(twice, "string").select("text_key", F.col("start").alias("first"),
