@@ -14,6 +14,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskline.llm.memory import release_memory
 from deskline.workers import ship_package
 
 #: Tokens gathered before they are packed: 256 sequences of 2,048, or a few MB.
@@ -66,7 +67,8 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words; those of letters only in one go, as each then ends with an end-of-word token."""
         marked = [w for w in words if w[-1:] in _MARKS and w[-2:-1].isalnum()]
-        rest = list((words.difference(marked) | {w[:-1] for w in marked} | {w[-1:] for w in marked}) - self._known.keys())
+        parts = words.difference(marked) | {w[:-1] for w in marked} | {w[-1:] for w in marked}
+        rest = [w for w in parts if w not in self._known]
         plain = [w for w in rest if w.isalpha() or not w.isascii() and w.decode("utf-8", "replace").lower().isalpha()]
         if plain:
             text = b" ".join(plain).decode("utf-8", "replace")
@@ -171,6 +173,7 @@ def _packer(tokenizer_file: str, capacity: int, end_id: int, quadratic: float, w
         if buffer:
             yield flush(buffer, sequence)
         tokenizer.forget_rare()
+        release_memory()
 
     return pack
 
