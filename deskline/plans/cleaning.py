@@ -15,7 +15,7 @@ from deskline.schema import TICKET_FIELDS
 from deskline.sources import tables, workbooks
 
 LINEAGE = ["loaded_at", "source_file", "sheet_row"]
-WORKBOOK_ROWS = "raw_tickets_from_workbooks"
+WORKBOOK_ROWS = "workbook_ticket_rows"
 
 
 def clean_currency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,16 +157,17 @@ def workbook_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_workbooks(spark: SparkSession, tables_dir: str, raw_table: str | None = None) -> DataFrame:
     """Land every workbook as raw ticket rows and append them to the raw ticket table.
 
-    Rows already landed (same source file and sheet row) are not appended
-    again, so a rerun over the same uploads adds nothing.
+    Versions of a workbook that have landed before are not appended again, so a rerun
+    over the same uploads adds nothing; a workbook changed under its path lands anew.
     """
-    landed = storage.cut_lineage(workbooks.land_workbooks(tables.ticket_workbooks(spark, tables_dir)))
+    uploaded = tables.ticket_workbooks(spark, tables_dir)
+    landed = storage.cut_lineage(workbooks.land_workbooks(uploaded))
     raw_table = raw_table or storage.output_path(spark, WORKBOOK_ROWS, tables_dir)
-    fresh = landed
+    fresh = landed.join(workbooks.uploads(uploaded), "source_file")
     existing = storage.try_read_parquet(spark, raw_table)
     if existing is not None:
-        fresh = landed.join(existing.select("source_file", "sheet_row"), ["source_file", "sheet_row"], "left_anti")
-    workbooks.with_upload_lineage(fresh, tables.ticket_workbooks(spark, tables_dir)).write.mode("append").parquet(raw_table)
+        fresh = fresh.join(existing.select("source_file", "version").distinct(), ["source_file", "version"], "left_anti")
+    fresh.select(*landed.columns, "loaded_at", "version").write.mode("append").parquet(raw_table)
     return landed
 
 
@@ -175,11 +176,14 @@ def consolidate_ticket_sources(spark: SparkSession, tables_dir: str) -> DataFram
 
     Of all rows of a number the latest loaded counts, then the greatest
     source file and sheet row; a workbook row is loaded when its file was
-    uploaded.  Workbook rows without a number name no ticket and are written to
-    a rejects table.  Both tables are replaced by every run.
+    uploaded, and only the present version of each workbook counts.  Workbook
+    rows without a number name no ticket and are written to a rejects table.
+    Both tables are replaced by every run.
     """
     read_workbooks(spark, tables_dir)
-    landed = spark.read.parquet(storage.output_path(spark, WORKBOOK_ROWS, tables_dir))
+    present = workbooks.uploads(tables.ticket_workbooks(spark, tables_dir)).select("source_file", "version")
+    landed = (spark.read.parquet(storage.output_path(spark, WORKBOOK_ROWS, tables_dir))
+              .join(present, ["source_file", "version"], "left_semi").drop("version"))
     (landed.filter(F.col("number").isNull())
      .write.mode("overwrite").parquet(storage.output_path(spark, "workbook_rejects", tables_dir)))
     raw = tables.tickets(spark, tables_dir).unionByName(landed.filter(F.col("number").isNotNull()))

@@ -222,7 +222,7 @@ def workbook_inventory(workbooks: DataFrame) -> DataFrame:
     return _spread_files(workbooks).mapInPandas(_inventory, INVENTORY_SCHEMA)
 
 
-def with_upload_lineage(landed: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Landed rows with the time their workbook was uploaded as ``loaded_at``."""
-    uploads = workbooks.select(F.col("path").alias("source_file"), F.col("uploaded_at").alias("loaded_at"))
-    return landed.join(uploads, "source_file", "left")
+def uploads(workbooks: DataFrame) -> DataFrame:
+    """Path, upload time and version of every workbook; the version changes with its content or upload."""
+    return workbooks.select(F.col("path").alias("source_file"), F.col("uploaded_at").alias("loaded_at"),
+                            F.xxhash64("uploaded_at", "content").alias("version"))

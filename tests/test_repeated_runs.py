@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +139,19 @@ def test_workbook_tickets_reach_the_clean_table(spark, landed):
     assert sorted(r.number for r in both.select("number").collect()) == sorted(numbers)
     rows = both.count()
     assert cleaning.consolidate_ticket_sources(spark, landed).count() == rows
+
+
+def test_changed_and_withdrawn_workbooks_give_the_rows_of_a_fresh_run(spark, landed, tmp_path):
+    cleaning.consolidate_ticket_sources(spark, landed)
+    path = os.path.join(landed, "ticket_workbooks.parquet")
+    schema, (one, other, *_) = pq.read_schema(path), pq.read_table(path).to_pylist()
+    # Two workbooks exchange their content, then one of them goes; made up for the test.
+    exchanged = [one | {"content": other["content"]}, other | {"content": one["content"]}]
+    for books in (exchanged, exchanged[:1]):
+        pq.write_table(pa.Table.from_pylist(books, schema), path)
+        spark.catalog.refreshByPath(path)
+        again = cleaning.consolidate_ticket_sources(spark, landed)
+        fresh = shutil.copytree(landed, tmp_path / f"fresh-{len(books)}")
+        assert _same(again, cleaning.consolidate_ticket_sources(spark, str(fresh)))
+    assert again.where(F.col("source_file") == other["path"]).isEmpty()
+    assert not again.where(F.col("source_file") == one["path"]).isEmpty()
