@@ -15,7 +15,7 @@ nothing; an older batch loaded late cannot replace a newer row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline import storage
@@ -34,31 +34,38 @@ def latest_per_number(df: DataFrame) -> DataFrame:
         "number", *[F.col(f"best.{c}").alias(c) for c in ORDER + others])
 
 
-def _bucket(n_buckets: int):
+def bucket_of_number(n_buckets: int) -> Column:
     return F.pmod(F.xxhash64("number"), F.lit(n_buckets)).cast("int")
 
 
+def touched_buckets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows of all buckets that ``incoming`` has rows for."""
+    # At most n_buckets small ints: a static filter, so only touched partitions are scanned.
+    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+    return stored.filter(F.col("bucket").isin(touched))
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge cleaned rows (18 fields plus lineage) into the table at ``target``."""
     cols = [*TICKET_FIELDS, *ORDER]
-    incoming = batch.select(*cols).withColumn("bucket", _bucket(n_buckets))
+    incoming = batch.select(*cols).withColumn("bucket", bucket_of_number(n_buckets))
     stored = storage.try_read_parquet(spark, target)
     if stored is not None:
-        # At most n_buckets small ints: a static filter, so only touched partitions are scanned.
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        old = stored.filter(F.col("bucket").isin(touched)).select(*cols, "bucket")
-        incoming = incoming.unionByName(old)
-    merged = latest_per_number(incoming.drop("bucket")).withColumn("bucket", _bucket(n_buckets))
-    merged = storage.cut_lineage(merged)
+        incoming = incoming.unionByName(touched_buckets(stored, incoming).select(*cols, "bucket"))
+    return replace_buckets(latest_per_number(incoming.drop("bucket")), target, n_buckets)
+
+
+def replace_buckets(rows: DataFrame, target: str, n_buckets: int) -> DataFrame:
+    """Overwrite the buckets of ``target`` that ``rows`` fall in, and return the whole table."""
+    rows = storage.cut_lineage(rows.withColumn("bucket", bucket_of_number(n_buckets)))
     # Each touched bucket is written by several tasks when it is large (about
     # ROWS_PER_FILE rows per file), never by one task per bucket.
-    n_rows = merged.count()
-    files_per_bucket = max(1, -(-n_rows // (n_buckets * ROWS_PER_FILE)))
+    files_per_bucket = max(1, -(-rows.count() // (n_buckets * ROWS_PER_FILE)))
     sub = F.pmod(F.xxhash64("number", F.lit("file")), F.lit(files_per_bucket))
-    (merged.repartition("bucket", sub)
+    (rows.repartition("bucket", sub)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target))
-    return spark.read.parquet(target)
+    return rows.sparkSession.read.parquet(target)
 
 
 def current_rows(table: DataFrame) -> DataFrame:

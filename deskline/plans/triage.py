@@ -19,6 +19,7 @@ from deskline.operators.generation import ContextExcerptGenerator, Generator, ge
 from deskline.operators.intake import CHECKED_FIELDS, complete_to_ticket, dedupe_submissions, validate
 from deskline.operators.joins import default_hot_rows, salted_lookup_join
 from deskline.operators.knn import SearchIndex
+from deskline.operators.masking import mask_identifiers, unmasked
 from deskline.operators.model import PriorityModel
 from deskline.operators.prompts import DEFAULT_TEMPLATE, build_context, render_prompt, render_prompts
 from deskline.operators.spread import spread
@@ -93,6 +94,21 @@ def answer_tickets(spark: SparkSession, tables_dir: str, generator: Generator |
         .select("number", "short_description", "context", "prompt", "response", "error")
 
 
+def answer_tickets_masked(spark: SparkSession, tables_dir: str, generator: Generator | None = None) -> DataFrame:
+    """One answer per distinct description, from a generator that never sees customer or account numbers.
+
+    Search, prompt and stored reply hold placeholders; only the result has the identifiers back.
+    """
+    texts = clean_ticket_rows(spark, tables_dir).select("short_description").distinct()
+    texts = storage.cut_lineage(mask_identifiers(texts, "short_description", "masked_description"))
+    answers = answers_per_text(texts.select(F.col("masked_description").alias("short_description")),
+                               knowledge_index(spark, tables_dir), generator or default_generator())
+    answers = answers.select(F.col("short_description").alias("masked_description"), "response", "error")
+    return salted_lookup_join(texts, answers, ["masked_description"]).select(
+        "short_description", "masked_description",
+        unmasked(F.col("response"), F.col("identifiers"), F.col("placeholders")).alias("response"), "error")
+
+
 def triage_tickets(spark: SparkSession, tables_dir: str, generator: Generator | None = None) -> DataFrame:
     """Predicted priority, generated answer and overlap score for every clean ticket row."""
     enc = default_encoder()
@@ -150,6 +166,23 @@ def triage_unanswered_tickets(spark: SparkSession, tables_dir: str, generator: G
     return out.select("number", "short_description", "predicted_priority", "response", "error", "faithfulness")
 
 
+def knowledge_gaps_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of what current tickets say the knowledge retrieved for them says too, per category."""
+    # Tickets are counted per text first: one text may stand behind a large share of them.
+    counts = storage.cut_lineage(current_tickets(spark, tables_dir, ["category", "short_description"])
+                                 .groupBy("category", "short_description").agg(F.count("*").alias("n")))
+    texts = counts.select("short_description").distinct()
+    queries = storage.cut_lineage(embed(spread(texts), "short_description", default_encoder(), "query"))
+    contexts = build_context(queries, retrieve_hits(queries, knowledge_index(spark, tables_dir)))
+    covered = contexts.select("short_description",
+                              grounding_score(F.col("context"), F.col("short_description")).alias("coverage"))
+    has_words = F.when(F.col("coverage").isNotNull(), F.col("n"))
+    return counts.join(covered, "short_description", "left").groupBy("category").agg(
+        F.sum("n").alias("n_tickets"),
+        F.coalesce(F.sum(F.when(F.col("coverage") == 0, F.col("n"))), F.lit(0)).alias("n_uncovered"),
+        (F.sum(F.col("coverage") * F.col("n")) / F.sum(has_words)).alias("mean_coverage"))
+
+
 # --- logged replies ----------------------------------------------------------
 
 
