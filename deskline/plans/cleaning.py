@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline import storage
@@ -13,6 +13,7 @@ from deskline.operators.split import number_sides
 from deskline.plans.training import clean_ticket_rows, priority_model
 from deskline.schema import TICKET_FIELDS
 from deskline.sources import tables, workbooks
+from deskline.sources.folders import list_files, read_files
 
 LINEAGE = ["loaded_at", "source_file", "sheet_row"]
 WORKBOOK_ROWS = "workbook_ticket_rows"
@@ -191,3 +192,53 @@ def consolidate_ticket_sources(spark: SparkSession, tables_dir: str) -> DataFram
     path = storage.output_path(spark, "consolidated_tickets", tables_dir)
     latest.select(*TICKET_FIELDS, "loaded_at", "source_file").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+FILE_BUCKETS = 64
+
+
+def land_workbook_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Bring the raw rows at ``target`` in line with the workbooks below ``folder``, and return them.
+
+    Only workbooks whose content is new are decoded.  Rows lie in buckets of files; a run
+    overwrites those in which a file was added, changed or withdrawn.
+    """
+    def bucket(path: str) -> Column:
+        return F.pmod(F.xxhash64(path), F.lit(FILE_BUCKETS)).cast("int").alias("bucket")
+
+    key = ["source_file", "version"]
+    files = list_files(spark, folder).where(F.col("path").endswith(".xlsx"))
+    present = storage.cut_lineage(read_files(files, folder).select(F.col("path").alias("source_file"),
+                                                                   F.xxhash64("content").alias("version")))
+    stored = storage.try_read_parquet(spark, target)
+    known = present.limit(0) if stored is None else stored.where("sheet_row = 0").select(key)
+    new = storage.cut_lineage(present.join(known, key, "left_anti"))
+    outdated = known.join(present, key, "left_anti")
+    buckets = [r.bucket for r in new.union(outdated).select(bucket("source_file")).distinct().collect()]
+    if buckets or stored is None:
+        fresh = workbooks.land_readable_workbooks(read_files(new.select(F.col("source_file").alias("path")), folder))
+        rows = fresh.join(new, "source_file").withColumn("bucket", bucket("source_file"))
+        if stored is not None:
+            rows = rows.unionByName(stored.where(F.col("bucket").isin(buckets)).join(present, key, "left_semi"))
+        # A row without file for each bucket: overwriting cannot leave one empty.
+        rows = rows.unionByName(spark.createDataFrame([(b,) for b in buckets], "bucket int"), allowMissingColumns=True)
+        (storage.cut_lineage(rows).repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+        stored = spark.read.schema(rows.schema).parquet(target)
+    return stored.where("source_file is not null").drop("bucket", "version")
+
+
+def clean_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean tickets of all workbooks (``.xlsx``) below a folder, with file and sheet row.
+
+    Writes them as a table for training.  Rows without a number name no ticket; they go to a
+    rejects table, as do the names of files that cannot be read.
+    """
+    landed = land_workbook_folder(spark, folder, storage.output_path(spark, WORKBOOK_ROWS, folder))
+    is_ticket = F.col("number").isNotNull()
+    (landed.where(~is_ticket & ((F.col("sheet_row") > 0) | F.col("error").isNotNull()))
+     .write.mode("overwrite").parquet(storage.output_path(spark, "workbook_rejects", folder)))
+    path = storage.output_path(spark, "clean_tickets", folder)
+    (cleaning.clean_tickets(landed.where(is_ticket), keep=["source_file", "sheet_row"])
+     .select("source_file", "sheet_row", *TICKET_FIELDS).write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)

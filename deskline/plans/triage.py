@@ -8,7 +8,7 @@ tickets neither repeats the work nor overloads one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -302,13 +302,28 @@ def intake_arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame
     The percentiles are lags that occur: the smallest that this share of the day's
     lags does not exceed.
     """
-    hours = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(3_600_000_000)
-    lags = dedupe_intake_submissions(spark, tables_dir).select(F.to_date("submitted_at").alias("day"), hours.alias("lag"))
-    share = F.cume_dist().over(Window.partitionBy("day").orderBy("lag"))
-    return lags.withColumn("share", share).groupBy("day").agg(
-        F.count("*").alias("n_submissions"),
-        *[F.min(F.when(F.col("share") >= p / 100, F.col("lag"))).alias(f"p{p}_hours") for p in (50, 95, 99)],
-        F.max("lag").alias("max_hours"))
+    lag = F.unix_micros("received_at") - F.unix_micros("submitted_at")
+    lags = storage.cut_lineage(dedupe_intake_submissions(spark, tables_dir)
+                               .select(F.to_date("submitted_at").alias("day"), lag.alias("lag"))
+                               .groupBy("day", "lag").agg(F.count("*").alias("n"))
+                               .withColumn("minute", F.floor(F.col("lag") / 60_000_000)))
+    # Whole minutes are ranked over a day; single lags only within the minutes that hold a percentile.
+    day = Window.partitionBy("day")
+    places = F.array(*[F.struct(F.lit(p).alias("percent"), F.ceil(F.col("total") * p / 100).alias("place")) for p in (50, 95, 99)])
+    holding = (lags.groupBy("day", "minute").agg(F.sum("n").alias("n"))
+               .withColumns({"upto": F.sum("n").over(day.orderBy("minute")), "total": F.sum("n").over(day)})
+               .select("day", "minute", (F.col("upto") - F.col("n")).alias("before"), "upto", F.inline(places))
+               .where("before < place and place <= upto").drop("upto"))
+    rank = F.col("before") + F.sum("n").over(Window.partitionBy("day", "minute", "percent").orderBy("lag"))
+    found = lags.join(holding, ["day", "minute"]).withColumn("rank", rank).where("rank >= place")
+
+    def hours(micros: Column) -> Column:
+        return micros / F.lit(3_600_000_000)
+
+    percentiles = found.groupBy("day").agg(
+        *[hours(F.min(F.when(F.col("percent") == p, F.col("lag")))).alias(f"p{p}_hours") for p in (50, 95, 99)])
+    days = lags.groupBy("day").agg(F.sum("n").alias("n_submissions"), hours(F.max("lag")).alias("max_hours"))
+    return days.join(percentiles, "day").select("day", "n_submissions", "p50_hours", "p95_hours", "p99_hours", "max_hours")
 
 
 def triage_submissions(submissions: DataFrame, model: PriorityModel, chunks: DataFrame, generator: Generator,

@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.operators.spread import spread
-from deskline.workers import ship_package
+from deskline.sources.folders import list_files, read_files
 
 
 def normalize_line_ends(c):
@@ -36,48 +30,12 @@ def documents_from_listing(kb_files: DataFrame, keep: tuple[str, ...] = ()) -> D
             .select("file_id", "path", normalize_line_ends(F.col("content")).alias("text"), *keep))
 
 
-def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
-    """The file system of a folder named by path or address, and its path there."""
-    return pafs.FileSystem.from_uri(folder.replace("file:/", "/", 1) if re.match("file:/[^/]", folder) else folder)
-
-
-def _files_below(folder: str):
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = open_folder(folder)
-        for batch in batches:
-            found = []
-            for name in batch["path"]:
-                entry = store.get_file_info(f"{root}/{name}")
-                inner = store.get_file_info(pafs.FileSelector(entry.path, recursive=True)) if entry.type == pafs.FileType.Directory else [entry]
-                found += [f.path[len(root):].lstrip("/") for f in inner if f.is_file]
-            yield pd.DataFrame({"path": found}, dtype="object")
-
-    return find
-
-
-def _read_files(folder: str):
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = open_folder(folder)
-        for batch in batches:
-            for path in batch["path"]:
-                with store.open_input_stream(f"{root}/{path}") as file:
-                    yield pd.DataFrame({"path": [path], "content": [file.read().decode("utf-8", "replace")]})
-
-    return read
-
-
 def documents_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Documents read straight from a folder tree of Markdown files: file_id, path, text.
 
     The rules are those of :func:`documents_from_listing`.  ``path`` is relative to the
-    folder, with names as they are on disk; the file id is a 64-bit hash of it.  Spark's
-    own readers leave out names starting with '_', so tasks list and read the files
-    themselves; only the names at the top of the folder pass through the driver.
+    folder, with names as they are on disk; the file id is a 64-bit hash of it.
     """
-    ship_package(spark)
-    store, root = open_folder(folder)
-    top = [(f.base_name,) for f in store.get_file_info(pafs.FileSelector(root))]
-    names = spread(spark.createDataFrame(top, "path string"))
-    files = names.mapInPandas(_files_below(folder), "path string").where(is_document(F.col("path")))
-    content = spread(files).mapInPandas(_read_files(folder), "path string, content string")
-    return content.select(F.xxhash64("path").alias("file_id"), "path", normalize_line_ends(F.col("content")).alias("text"))
+    content = read_files(list_files(spark, folder).where(is_document(F.col("path"))), folder)
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return content.select(F.xxhash64("path").alias("file_id"), "path", normalize_line_ends(text).alias("text"))

@@ -160,29 +160,50 @@ def _header(rows):
     return cells, rows[1:]
 
 
+def _ticket_rows(path: str, content: bytes, nulls: set[str]) -> list[dict]:
+    """The data rows of a workbook's first sheet, with its path and their row numbers."""
+    _, rows = read_sheet_rows(content)
+    header, body = _header(rows)
+    where = {f: i for i, f in sorted(header.items(), reverse=True) if f in TICKET_FIELDS}
+    out = []
+    for rnum, cells in body:
+        values = {f: cells.get(where[f]) if f in where else None for f in TICKET_FIELDS}
+        out.append({f: None if v in nulls else v for f, v in values.items()} | {"source_file": path, "sheet_row": rnum})
+    return out
+
+
 def _land(null_values: tuple[str, ...]):
     nulls = set(null_values)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
-            for path, content in zip(b["path"], b["content"]):
-                _, rows = read_sheet_rows(content)
-                header, body = _header(rows)
-                where = {f: i for i, f in sorted(header.items(), reverse=True) if f in TICKET_FIELDS}
-                for rnum, cells in body:
-                    rec = {}
-                    for f in TICKET_FIELDS:
-                        v = cells.get(where[f]) if f in where else None
-                        rec[f] = None if v is None or v in nulls else v
-                    rec["source_file"] = path
-                    rec["sheet_row"] = rnum
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=LANDED_SCHEMA.fieldNames())
+            rows = [r for path, content in zip(b["path"], b["content"]) for r in _ticket_rows(path, content, nulls)]
+            yield pd.DataFrame(rows, columns=LANDED_SCHEMA.fieldNames())
 
     return run
 
 
+def _land_readable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [*LANDED_SCHEMA.fieldNames(), "error"]
+    for b in batches:
+        for path, content in zip(b["path"], b["content"]):
+            file = {"source_file": path, "sheet_row": 0}
+            try:
+                rows = [file, *_ticket_rows(path, content, set(DEFAULT_NULL_VALUES))]
+            except Exception as exc:  # a damaged file can fail in any part of the decoder
+                rows = [file | {"error": f"{type(exc).__name__}: {exc}"}]
+            yield pd.DataFrame(rows, columns=columns, dtype="object").astype({"sheet_row": "int32"})
+
+
+def land_readable_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Raw ticket rows as :func:`land_workbooks` gives them, but a damaged file does not stop the others.
+
+    Every file also has a row 0, which holds no ticket; its ``error`` says why the file could not be read.
+    """
+    ship_package(workbooks.sparkSession)
+    return workbooks.select("path", "content").mapInPandas(_land_readable, StructType([*LANDED_SCHEMA, StructField("error", StringType())]))
+
+
 def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         out = []

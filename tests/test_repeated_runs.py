@@ -155,3 +155,35 @@ def test_changed_and_withdrawn_workbooks_give_the_rows_of_a_fresh_run(spark, lan
         assert _same(again, cleaning.consolidate_ticket_sources(spark, str(fresh)))
     assert again.where(F.col("source_file") == other["path"]).isEmpty()
     assert not again.where(F.col("source_file") == one["path"]).isEmpty()
+
+
+def test_workbook_folder_follows_its_files(spark, sf01, tmp_path):
+    books = spark.read.parquet(f"{sf01}/ticket_workbooks.parquet").orderBy("path").limit(2).collect()
+    folder = tmp_path / "work books"
+    for place, book in zip(["_north/a b.xlsx", "south.xlsx"], books):
+        (folder / place).parent.mkdir(parents=True, exist_ok=True)
+        (folder / place).write_bytes(book.content)
+    # A damaged file, made up for the test.
+    (folder / "~$south.xlsx").write_bytes(b"no workbook")
+
+    def rows():
+        table = cleaning.clean_workbook_folder(spark, str(folder))
+        return sorted((r.source_file, r.sheet_row, r.number) for r in table.collect())
+
+    def rejects():
+        return spark.read.parquet(storage.output_path(spark, "workbook_rejects", str(folder))).where("error is not null").collect()
+
+    first = rows()
+    assert {r[0] for r in first} == {"_north/a b.xlsx", "south.xlsx"}
+    assert [r.source_file for r in rejects()] == ["~$south.xlsx"]
+    assert rows() == first
+    # One file changes, one goes, one comes, and the damaged one is mended.
+    (folder / "south.xlsx").write_bytes(books[0].content)
+    (folder / "~$south.xlsx").write_bytes(books[1].content)
+    (folder / "_north/a b.xlsx").rename(folder / "moved.xlsx")
+    after = rows()
+    copy = tmp_path / "copy"
+    shutil.copytree(folder, copy)
+    fresh = sorted((r.source_file, r.sheet_row, r.number) for r in cleaning.clean_workbook_folder(spark, str(copy)).collect())
+    assert after == fresh and {r[0] for r in after} == {"moved.xlsx", "south.xlsx", "~$south.xlsx"}
+    assert rejects() == []
