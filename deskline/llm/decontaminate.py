@@ -2,7 +2,8 @@
 
 Built-in expressions only.  The windows of the benchmark are a small hash table
 sent to every task; each document is scanned once against it and only the
-hits of documents are shuffled.
+hits of documents are shuffled.  A benchmark too large for that is joined by the
+hashes of its windows.
 """
 
 from __future__ import annotations
@@ -56,41 +57,71 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, start, extend, lambda seen: seen["n"])
 
 
-def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  item_id_col: str = "item_id", item_text_col: str = "text", window: int = 13,
-                  words_per_hit: int = 20) -> DataFrame:
-    """Judge every document by the share of its words that lie in benchmark windows.
+def _windows_of(words: Column, lengths: list[int]) -> Column:
+    """The windows of all ``lengths``, none for a text that is shorter."""
+    none = F.array().cast("array<struct<start:int,length:int,hash:bigint>>")
+    return F.concat(none, *[F.coalesce(_windows(words, n), none) for n in lengths])
 
-    Returns ``id_col, n_words, n_hit, n_items, items`` (sorted ids, as strings),
-    ``spans`` (start word from 1 and length of each occurring window) and
-    ``contaminated``: at least one word is hit, and there is a hit for every
-    ``words_per_hit`` words.  Null or wordless texts and an empty benchmark give zero hits;
-    null items are ignored.  Repeated rows are returned as often as they occur.
-    """
-    known = stored(benchmark_windows(items, item_id_col, item_text_col, window), "benchmark-windows")
-    n_windows = known.count()
-    lengths = [r[0] for r in known.select(F.size("phrase")).distinct().collect()]  # at most ``window`` values
-    known = F.broadcast(known) if n_windows <= BROADCAST_WINDOWS else known
 
+def _hits_in_place(texts: DataFrame, known: DataFrame, lengths: list[int]) -> DataFrame:
+    """Hits per text with ``known`` sent to every task: only documents' hits are shuffled."""
     row_itself = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("length"),
                                   F.lit(None).cast("long").alias("hash")))
 
     def scan(words: Column) -> Column:
-        windows = [F.coalesce(_windows(words, n), F.slice(row_itself, 1, 0)) for n in sorted(lengths)]
-        return F.struct(words.alias("words"), F.concat(row_itself, *windows).alias("windows"))
+        return F.struct(words.alias("words"), F.concat(row_itself, _windows_of(words, lengths)).alias("windows"))
 
     # The words are bound as a lambda's argument so that they are split once a text, not once a window.
-    scanned = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
-                          F.transform(F.array(words_of(F.col(text_col))), scan)[0].alias("scan"))
+    scanned = texts.select("id", F.xxhash64("text").alias("text_hash"),
+                           F.transform(F.array(words_of(F.col("text"))), scan)[0].alias("scan"))
     hits = (scanned.select("id", "text_hash", "scan.words", F.inline("scan.windows"))
-            .join(known, "hash", "left")
+            .join(F.broadcast(known), "hash", "left")
             .withColumn("hit", F.col("phrase") == F.slice("words", F.greatest("start", F.lit(1)), F.col("length")))
             .where("start = 0 or hit"))
-    by_doc = hits.groupBy("id", "text_hash").agg(
+    return hits.groupBy("id", "text_hash").agg(
         F.max(F.size("words")).cast("long").alias("n_words"),
         F.count_if(F.col("start") == 0).cast("int").alias("copies"),
         F.array_sort(F.collect_set(F.when(F.col("hit"), F.struct("start", "length")))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+
+
+def _hits_by_hash(texts: DataFrame, known: DataFrame, lengths: list[int]) -> DataFrame:
+    """Hits per text with two shuffles: window hashes find candidates, then each text checks its own.
+
+    Windows carry no words, so the shuffle stays a small multiple of the text.
+    """
+    keyed = texts.withColumn("key", F.xxhash64(F.col("id").isNull(), "id", "text"))
+    windows = F.transform(F.array(words_of(F.col("text"))), lambda words: F.transform(
+        _windows_of(words, lengths), lambda w: F.struct(w["start"].alias("start"), w["hash"].alias("hash"))))[0]
+    found = (keyed.select("key", F.inline(windows)).join(known, "hash")
+             .groupBy("key").agg(F.collect_set(F.struct("start", "phrase", "items")).alias("found")))
+    words = F.col("words")
+    hits = F.filter("found", lambda f: f["phrase"] == F.slice(words, f["start"], F.size(f["phrase"])))
+    spans = F.transform("hits", lambda f: F.struct(f["start"].alias("start"), F.size(f["phrase"]).alias("length")))
+    none = F.array()
+    return (keyed.select("id", "key", words_of(F.col("text")).alias("words")).join(found, "key", "left")
+            .select("id", F.size("words").cast("long").alias("n_words"), F.lit(1).alias("copies"), hits.alias("hits"))
+            .select("id", "n_words", "copies",
+                    F.coalesce(F.array_sort(F.array_distinct(spans)), none.cast("array<struct<start:int,length:int>>")).alias("spans"),
+                    F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda f: f["items"])))),
+                               none.cast("array<string>")).alias("items")))
+
+
+def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  item_id_col: str = "item_id", item_text_col: str = "text", window: int = 13,
+                  words_per_hit: int = 20) -> DataFrame:
+    """Judge every document by the share of its words that lie in benchmark windows.
+
+    Returns ``id_col, n_words, n_hit, n_items, items`` (sorted ids, as strings),
+    ``spans`` (start word from 1 and length of each occurring window) and
+    ``contaminated``: at least one word is hit, and there is a hit for every
+    ``words_per_hit`` words.  Null or wordless texts and an empty benchmark give zero hits;
+    null items are ignored.  Repeated rows are returned as often as they occur.
+    """
+    known = stored(benchmark_windows(items, item_id_col, item_text_col, window), "benchmark-windows")
+    lengths = sorted(r[0] for r in known.select(F.size("phrase")).distinct().collect())  # at most ``window`` values
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    by_doc = (_hits_in_place if known.count() <= BROADCAST_WINDOWS else _hits_by_hash)(texts, known, lengths)
     n_hit = _covered(F.col("spans"))
     return (by_doc.withColumn("n_hit", n_hit)
             .select(F.col("id").alias(id_col), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from deskline.llm import decontaminate
 from deskline.llm.decontaminate import contamination
 from deskline.llm.license_scan import find_licenses
 from deskline.llm.license_templates import TEMPLATES
@@ -36,7 +39,9 @@ def _expected(docs, items):
     return sorted(out, key=str)
 
 
-def test_contamination_equals_window_sets(spark):
+@pytest.mark.parametrize("broadcast_windows", [decontaminate.BROADCAST_WINDOWS, 0])
+def test_contamination_equals_window_sets(spark, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", broadcast_windows)
     random.seed(2)
     pool = ["Éa", "b2", "the", "CAT", "x", "ñandú", "of"]
     items = [(i, " ".join(random.choice(pool) for _ in range(random.randint(0, 30)))) for i in range(12)]
@@ -50,6 +55,15 @@ def test_contamination_equals_window_sets(spark):
     assert rows == _expected(docs, items)
 
 
+def test_large_benchmark_gives_the_same_table(spark, sf001, monkeypatch):
+    docs, items = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "benchmark"))
+    want = contamination(docs, items)
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
+    got = contamination(docs, items)
+    assert got.dtypes == want.dtypes and want.where("n_hit > 0").count() > 0
+    assert got.exceptAll(want).isEmpty() and got.count() == want.count()
+
+
 def test_empty_benchmark_and_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
