@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline import storage
+from deskline.functions.hashing import split_bucket
 from deskline.operators import metrics
 from deskline.operators.cleaning import UNKNOWN
 from deskline.operators.intake import validate
@@ -13,7 +15,7 @@ from deskline.operators.model import LABEL_COL, ForestSettings, PriorityModel, f
 from deskline.plans.cleaning import current_tickets
 from deskline.plans.training import DEFAULT_SETTINGS, priority_model, score_test, train_test
 from deskline.plans.triage import dedupe_intake_submissions
-from deskline.schema import CATEGORICAL_FEATURES
+from deskline.schema import CATEGORICAL_FEATURES, SPLIT_SEED
 
 
 def quarter_start(time: Column) -> Column:
@@ -99,6 +101,42 @@ def field_influence(model: PriorityModel, test: DataFrame) -> DataFrame:
                     share("hits").alias("accuracy_without")))
 
 
+AUDIT_FOLDS = 5
+
+
+def audit_ticket_priorities(spark: SparkSession, tables_dir: str, settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Current tickets whose recorded priority a model doubts that has never seen them.
+
+    Tickets are dealt to five folds by number, and each fold is scored by a model fitted on the
+    others.  ``p_recorded`` is the probability of the recorded priority, 0 if the model does not
+    know it; ``suspect`` says that another priority was predicted.  Without any ticket in the
+    other folds there is no verdict.  The result is written as a table.
+    """
+    used = [LABEL_COL, settings.text, *settings.categorical, *settings.numeric]
+    fold = F.pmod(split_bucket(F.col("number"), SPLIT_SEED), F.lit(AUDIT_FOLDS)).cast("int")
+    tickets = storage.cut_lineage(current_tickets(spark, tables_dir, used).withColumn("fold", fold))
+    path = storage.output_path(spark, "priority-audit", tables_dir)
+    audited = spark.createDataFrame([], "number string, fold int, priority string, predicted_priority string, "
+                                        "p_recorded double, suspect boolean")
+    for n in range(AUDIT_FOLDS):
+        rows, others = tickets.where(F.col("fold") == n), tickets.where(F.col("fold") != n)
+        if not others.isEmpty():
+            rows = storage.cut_lineage(second_opinion(fit_priority_model(others, settings), rows))
+        audited = audited.unionByName(rows.select([c for c in audited.columns if c in rows.columns]), allowMissingColumns=True)
+    audited.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def second_opinion(model: PriorityModel, tickets: DataFrame) -> DataFrame:
+    """Add predicted_priority, p_recorded and suspect."""
+    place = F.array_position(F.array(*[F.lit(name) for name in model.labels]), F.col(LABEL_COL)).cast("int")
+    known = F.get(vector_to_array("probability"), place - 1)
+    return (model.scorer.transform(tickets)
+            .withColumn("p_recorded", F.coalesce(known, F.lit(0.0)))
+            .withColumn("suspect", ~F.col("predicted_priority").eqNullSafe(F.col(LABEL_COL)))
+            .select(*tickets.columns, "predicted_priority", "p_recorded", "suspect"))
+
+
 def intake_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field values of the tickets the model was trained on beside those of valid form submissions."""
     train, _ = train_test(spark, tables_dir)

@@ -129,3 +129,19 @@ def test_folder_index_has_the_rows_of_the_listing(spark, tmp_path):
     assert {r.path for r in index.collect()} == {"a.md", "_b.md", "x/_y/ü %20#?.md", "x/deep/er/e.md"}
     (tmp_path / "kb" / "a.md").write_text("changed")
     assert [r.chunk_text for r in knowledge.index_markdown_folder(spark, folder).where("path = 'a.md'").collect()] == ["changed"]
+
+
+def test_priorities_are_audited_by_models_that_never_saw_them(spark, sf001, tmp_path):
+    audit = {r.number: r for r in reviews.audit_ticket_priorities(spark, sf001, SMALL).collect()}
+    assert set(audit) == {r.number for r in cleaning.current_tickets(spark, sf001, []).collect()}
+    for r in audit.values():
+        assert r.suspect == (r.predicted_priority != r.priority) and 0 <= r.p_recorded <= 1
+        assert r.suspect or r.p_recorded >= 1 / len({x.priority for x in audit.values()})
+    # Priorities of one fold are changed, made up for the test: its own predictions must stay.
+    fold = [n for n, r in audit.items() if r.fold == 3]
+    raw = spark.read.parquet(f"{sf001}/tickets.parquet")
+    changed = F.when(F.col("number").isin(fold), "Z").otherwise(F.col("priority"))
+    raw.withColumn("priority", changed).write.parquet(f"{tmp_path}/tickets.parquet")
+    again = {r.number: r for r in reviews.audit_ticket_priorities(spark, str(tmp_path), SMALL).collect()}
+    assert all(again[n].predicted_priority == audit[n].predicted_priority for n in fold)
+    assert all(again[n].suspect and again[n].p_recorded == 0 for n in fold)
