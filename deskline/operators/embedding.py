@@ -36,8 +36,9 @@ class Encoder(Protocol):
 class HashedTokenEncoder:
     """Bag of hashed lower-cased words, L2-normalized; text without words gives zeros."""
 
-    def __init__(self, dim: int = DEFAULT_DIM, name: str | None = None):
+    def __init__(self, dim: int = DEFAULT_DIM, name: str | None = None, dtype: type = np.float32):
         self.dim = dim
+        self.dtype = dtype
         self.name = name or (DEFAULT_ENCODER if dim == DEFAULT_DIM else f"hashed-tokens-{dim}")
 
     def bucket(self, token: str) -> int:
@@ -57,7 +58,7 @@ class HashedTokenEncoder:
         norms = np.sqrt((out * out).sum(axis=1))
         nz = norms > 0
         out[nz] /= norms[nz, None]
-        return out.astype(np.float32)
+        return out.astype(self.dtype)
 
 
 def default_encoder() -> HashedTokenEncoder:
@@ -65,16 +66,18 @@ def default_encoder() -> HashedTokenEncoder:
 
 
 def embedding_column(text: Column, encoder: Encoder | None = None, kind: str = "document") -> Column:
-    """Vector of each text as ``array<float>``; null text gives null."""
+    """Vector of each text as ``array<float>``, or ``array<double>`` from an encoder of that ``dtype``; null gives null."""
     enc = encoder or default_encoder()
     width = enc.dim
     ship_package()
 
-    @pandas_udf("array<float>")
+    dtype = getattr(enc, "dtype", np.float32)
+
+    @pandas_udf("array<double>" if dtype == np.float64 else "array<float>")
     def _embed(texts: pd.Series) -> pd.Series:
         present = texts.notna().to_numpy()
         vals = texts[present].tolist()
-        vecs = enc.encode(vals, kind) if vals else np.zeros((0, width), dtype=np.float32)
+        vecs = enc.encode(vals, kind) if vals else np.zeros((0, width), dtype=dtype)
         if vecs.shape[1] != width:
             raise ValueError(f"encoder {enc.name} returned width {vecs.shape[1]}, declared {width}")
         out: list = [None] * len(texts)

@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, StructField, StructType
 
 from deskline.workers import ship_package
 
@@ -55,19 +55,19 @@ def _matrix(vectors: Sequence, rows: np.ndarray, dtype=np.float64) -> np.ndarray
 
 
 class CorpusBlock:
-    """Corpus vectors grouped by length as compact float32 matrices, with norms and key codes.
+    """Corpus vectors grouped by length as matrices, with norms and key codes.
 
     Built once per block (or once on the driver for a broadcast corpus), so
     each query batch only pays for its own matrix products.
     """
 
-    def __init__(self, vectors: Sequence, key_codes: list[np.ndarray]):
+    def __init__(self, vectors: Sequence, key_codes: list[np.ndarray], dtype: type = np.float64):
         lengths = _lengths(vectors)
         self.groups: dict[int, tuple] = {}
         for length in np.unique(lengths[lengths >= 0]):
             rows = np.nonzero(lengths == length)[0]
-            m = _matrix(vectors, rows, np.float32).reshape(len(rows), int(length))
-            m64 = m.astype(np.float64)
+            m = _matrix(vectors, rows, dtype).reshape(len(rows), int(length))
+            m64 = m.astype(np.float64, copy=False)
             self.groups[int(length)] = (rows, m, (m64 * m64).sum(axis=1), [kc[rows] for kc in key_codes])
 
 
@@ -87,8 +87,8 @@ def search_block(q_vecs: Sequence, c_vecs: Sequence | CorpusBlock, c_keys: list[
         group = block.groups.get(int(length))
         if group is None:
             continue
-        c_rows, cm32, c_norm, keys = group
-        cm = cm32.astype(np.float64)
+        c_rows, stored, c_norm, keys = group
+        cm = stored.astype(np.float64, copy=False)
         q_rows = np.nonzero(q_len == length)[0]
         kk_n = min(k, len(c_rows))
         for start in range(0, len(q_rows), _SUB_BATCH):
@@ -113,7 +113,11 @@ def search_block(q_vecs: Sequence, c_vecs: Sequence | CorpusBlock, c_keys: list[
     return (np.concatenate(out_q), np.concatenate(out_r), np.concatenate(out_c), np.concatenate(out_d))
 
 
-def _result_schema(queries: DataFrame, query_id: str, corpus: DataFrame, corpus_keys: list[str]) -> StructType:
+def stored_dtype(df: DataFrame, vec: str) -> type:
+    return np.float32 if isinstance(df.schema[vec].dataType.elementType, FloatType) else np.float64
+
+
+def result_schema(queries: DataFrame, query_id: str, corpus: DataFrame, corpus_keys: list[str]) -> StructType:
     return StructType(
         [StructField(query_id, queries.schema[query_id].dataType, False),
          StructField("rank", IntegerType(), False)]
@@ -156,7 +160,7 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int, *, query_id: str, qu
     """
     spark = queries.sparkSession
     ship_package(spark)
-    schema = _result_schema(queries, query_id, corpus, corpus_keys)
+    schema = result_schema(queries, query_id, corpus, corpus_keys)
     if index is not None:
         return _broadcast_plan(queries, index, k, query_id, query_vec, corpus_keys, schema)
     n_corpus, size, width = corpus_bytes(corpus, corpus_vec)
@@ -190,8 +194,8 @@ def _broadcast_corpus(corpus: DataFrame, corpus_keys: list[str], corpus_vec: str
     table = corpus.select(*corpus_keys, corpus_vec).toArrow()
     c_keys = [sort_codes(table.column(c).to_pylist()) for c in corpus_keys]
     key_cols = [table.column(c).to_pylist() for c in corpus_keys]
-    # Shipped as float32 matrices (4 bytes a value), not Python lists.
-    prepared = CorpusBlock(table.column(corpus_vec).to_pylist(), c_keys)
+    # Shipped as matrices of the column's own precision, not Python lists.
+    prepared = CorpusBlock(table.column(corpus_vec).to_pylist(), c_keys, stored_dtype(corpus, corpus_vec))
     del table
     return corpus.sparkSession.sparkContext.broadcast((prepared, key_cols))
 

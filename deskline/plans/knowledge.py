@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from deskline import storage
+from deskline.operators.approx_knn import approx_knn_join
 from deskline.operators.chunking import chunk_documents
 from deskline.operators.embedding import Encoder, HashedTokenEncoder, default_encoder, embed
-from deskline.operators.knn import SearchIndex, block_rows, build_index, knn_join, search_block, sort_codes
+from deskline.operators.knn import SearchIndex, build_index, knn_join
 from deskline.operators.spread import spread
 from deskline.plans.training import clean_ticket_rows
 from deskline.schema import (
@@ -254,10 +251,15 @@ def knn_join_job(spark: SparkSession, tables_dir: str, k: int = 2, query_below:
                     corpus_keys=["corpus_id"], corpus_vec="embedding")
 
 
+def ticket_queries(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:
+    """Distinct clean ticket descriptions with their query vectors."""
+    texts = clean_ticket_rows(spark, tables_dir).select("short_description").distinct()
+    return embed(spread(texts), "short_description", encoder or default_encoder(), "query")
+
+
 def query_vectors(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """Distinct clean ticket descriptions with their query vectors, materialized once."""
-    texts = clean_ticket_rows(spark, tables_dir).select("short_description").distinct()
-    return storage.cut_lineage(embed(spread(texts), "short_description", encoder or default_encoder(), "query"))
+    return storage.cut_lineage(ticket_queries(spark, tables_dir, encoder))
 
 
 def search_index(chunks: DataFrame) -> SearchIndex | None:
@@ -265,10 +267,11 @@ def search_index(chunks: DataFrame) -> SearchIndex | None:
     return build_index(chunks, ["file_id", "chunk_no"], "embedding")
 
 
-def retrieve_hits(queries: DataFrame, chunks: DataFrame, k: int = K_NEIGHBORS, **knn_options) -> DataFrame:
+def retrieve_hits(queries: DataFrame, chunks: DataFrame, k: int = K_NEIGHBORS, search: Callable = knn_join,
+                  **knn_options) -> DataFrame:
     """k nearest chunks per query text: short_description, rank, file_id, chunk_no, chunk_text, distance."""
-    hits = knn_join(queries, chunks, k, query_id="short_description", query_vec="embedding",
-                    corpus_keys=["file_id", "chunk_no"], corpus_vec="embedding", **knn_options)
+    hits = search(queries, chunks, k, query_id="short_description", query_vec="embedding",
+                  corpus_keys=["file_id", "chunk_no"], corpus_vec="embedding", **knn_options)
     texts = chunks.select("file_id", "chunk_no", "chunk_text")
     return hits.join(texts, ["file_id", "chunk_no"], "left").select(
         "short_description", "rank", "file_id", "chunk_no", "chunk_text", "distance")
@@ -314,82 +317,8 @@ def hit_agreement(asked: DataFrame, stored: DataFrame, top_hits: DataFrame, k: i
             .withColumn("share", F.col("n_agree") / F.col("n_texts")))
 
 
-def approx_hits(queries: DataFrame, chunks: DataFrame, k: int = K_NEIGHBORS, n_lists: int | None = None,
-                n_probe: int | None = None, seed: int = 42) -> DataFrame:
-    """Near-nearest chunks by an inverted-file search.
-
-    Chunk vectors are clustered with k-means into ``n_lists`` lists; each
-    query is compared only with the chunks of its ``n_probe`` nearest lists,
-    by an equi-join on list id, and the exact distances of those candidates
-    are ranked.  Work per query drops from the whole corpus to about
-    ``n_probe / n_lists`` of it (half by default, which keeps recall of the
-    exact top k above 90% on word-bag vectors).
-    """
-    spark = queries.sparkSession
-    n_chunks = chunks.count()
-    if n_chunks == 0:
-        return spark.createDataFrame([], "short_description string, rank int, file_id bigint, "
-                                         "chunk_no int, chunk_text string, distance double")
-    n_lists = n_lists or max(1, int(math.sqrt(n_chunks)))
-    n_probe = n_probe or max(1, math.ceil(n_lists / 2))
-    dim = chunks.select(F.size("embedding")).first()[0]
-    chunks = chunks.filter(F.size("embedding") == dim)
-    km = KMeans(k=n_lists, seed=seed, featuresCol="v", predictionCol="list_id", maxIter=20).fit(
-        chunks.select(array_to_vector("embedding").alias("v")))
-    listed = storage.cut_lineage(km.transform(chunks.withColumn("v", array_to_vector("embedding"))).drop("v"))
-    # Only lists that received chunks are probed, so a probe never comes back empty.
-    used = sorted(r.list_id for r in listed.select("list_id").distinct().collect())  # at most n_lists ids
-    all_centers = km.clusterCenters()
-    centers = [all_centers[i].tolist() for i in used]  # bounded by n_lists, about sqrt(corpus)
-    n_probe = min(n_probe, len(centers))
-    codes = [sort_codes(range(len(centers)))]
-    bc = spark.sparkContext.broadcast((centers, used))
-
-    @pandas_udf("array<int>")
-    def probe(vecs: pd.Series) -> pd.Series:
-        cs, ids = bc.value
-        qi, _, ci, _ = search_block(vecs.tolist(), cs, codes, n_probe)
-        out = [[] for _ in range(len(vecs))]
-        for a, b in zip(qi, ci):
-            out[a].append(int(ids[b]))
-        return pd.Series(out)
-
-    probed = (queries.filter(F.size("embedding") == dim)
-              .withColumn("list_id", F.explode(probe(F.col("embedding"))))
-              .withColumn("list_id", F.col("list_id").cast("int")))
-    per_list = knn_join_per_list(probed, listed, k)
-    w = Window.partitionBy("short_description").orderBy(
-        F.round(F.col("distance") / F.lit(1e-9)), "file_id", "chunk_no")
-    ranked = per_list.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return ranked.join(chunks.select("file_id", "chunk_no", "chunk_text"), ["file_id", "chunk_no"]).select(
-        "short_description", "rank", "file_id", "chunk_no", "chunk_text", "distance")
-
-
-def knn_join_per_list(probed: DataFrame, listed: DataFrame, k: int) -> DataFrame:
-    """Exact top k within each probed list, one cogroup cell per (list, query block)."""
-
-    n_q = probed.count()
-    width = max(1, probed.select(F.max(F.size("embedding"))).first()[0] or 1)
-    n_qb = max(1, math.ceil(n_q / block_rows(width)))
-    # Cogroup keys must have identical types on both sides, or equal keys hash apart.
-    q = probed.withColumn("_qb", F.pmod(F.xxhash64("short_description"), F.lit(n_qb)).cast("int"))
-    c = listed.select("file_id", "chunk_no", "embedding", F.col("list_id").cast("int")).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))))
-    schema = "short_description string, rank int, file_id bigint, chunk_no int, distance double"
-
-    def cell(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["short_description", "rank", "file_id", "chunk_no", "distance"]
-        if qdf.empty or cdf.empty:
-            return pd.DataFrame(columns=cols)
-        keys = [sort_codes(cdf["file_id"].tolist()), sort_codes(cdf["chunk_no"].tolist())]
-        qi, rk, ci, dist = search_block(qdf["embedding"].tolist(), cdf["embedding"].tolist(), keys, k)
-        return pd.DataFrame({"short_description": qdf["short_description"].to_numpy()[qi], "rank": rk,
-                             "file_id": cdf["file_id"].to_numpy()[ci], "chunk_no": cdf["chunk_no"].to_numpy()[ci],
-                             "distance": dist}, columns=cols)
-
-    return q.groupBy("list_id", "_qb").cogroup(c.groupBy("list_id", "_qb")).applyInPandas(cell, schema)
-
-
 def approx_knn_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-nearest chunks of every distinct ticket description: at least nine in ten of the exact hits."""
     enc = default_encoder()
-    return approx_hits(query_vectors(spark, tables_dir, enc), knowledge_index(spark, tables_dir, enc))
+    return retrieve_hits(ticket_queries(spark, tables_dir, enc), knowledge_index(spark, tables_dir, enc),
+                         search=approx_knn_join)

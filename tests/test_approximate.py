@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from deskline.operators.approx_knn import approx_knn_join
+from deskline.operators.knn import knn_join
 from deskline.plans import cleaning, knowledge
 from deskline.plans.training import clean_ticket_rows
 
@@ -48,3 +51,25 @@ def test_approx_distinct_within_bounds(spark, sf01):
         n_est, d_est = est[cat]
         assert n_est == n
         assert abs(d_est - d) <= (2 if d < 40 else 0.05 * d), (cat, d, d_est)
+
+
+def test_near_neighbours_by_either_plan_equal_exact_ones(spark):
+    rng = np.random.default_rng(5)
+    corpus = [(i, [float(x) for x in rng.integers(0, 3, 6) * rng.integers(-1, 2, 6)]) for i in range(60)]
+    corpus += [(60, None), (61, [0.0] * 6), (62, [1.0, 2.0]), (63, corpus[0][1])]
+    asked = [("a", corpus[0][1]), ("b", [0.0] * 6), ("c", [3.0, 0.0]), ("d", None), ("e", [1.0]), ("f", corpus[7][1])]
+    corpus = spark.createDataFrame(corpus, "id int, vec array<float>")
+    asked = spark.createDataFrame(asked, "name string, vec array<float>")
+    how = dict(query_id="name", query_vec="vec", corpus_keys=["id"], corpus_vec="vec")
+
+    def hits(found):
+        return sorted((r.name, r.rank, r.id, round(r.distance, 9)) for r in found.collect())
+
+    exact = hits(knn_join(asked, corpus, 3, **how))
+    assert {name for name, *_ in exact} == {"a", "b", "c", "f"}
+    # Lists that hold every vector leave nothing out.
+    assert hits(approx_knn_join(asked, corpus, 3, **how)) == exact
+    assert hits(approx_knn_join(asked, corpus, 3, broadcast_bytes=0, **how)) == exact
+    short = dict(list_length=4, n_probe=2, **how)
+    assert hits(approx_knn_join(asked, corpus, 3, **short)) == hits(approx_knn_join(asked, corpus, 3, broadcast_bytes=0, **short))
+    assert approx_knn_join(asked, corpus.where("id < 0"), 3, **how).count() == 0
