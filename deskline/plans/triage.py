@@ -8,17 +8,20 @@ tickets neither repeats the work nor overloads one task.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from deskline import storage
+from deskline.functions.numbers import is_blank
 from deskline.functions.text import grounding_score, overlap_score
-from deskline.operators.embedding import Encoder, default_encoder, embed
+from deskline.operators.cleaning import UNKNOWN
+from deskline.operators.embedding import Encoder, HashedTokenEncoder, default_encoder, embed
 from deskline.operators.generation import ContextExcerptGenerator, Generator, generate_responses
 from deskline.operators.intake import CHECKED_FIELDS, complete_to_ticket, dedupe_submissions, validate
 from deskline.operators.joins import default_hot_rows, salted_lookup_join
-from deskline.operators.knn import SearchIndex
+from deskline.operators.knn import SearchIndex, knn_join
 from deskline.operators.masking import mask_identifiers, unmasked
 from deskline.operators.model import PriorityModel
 from deskline.operators.prompts import DEFAULT_TEMPLATE, build_context, render_prompt, render_prompts
@@ -183,6 +186,40 @@ def knowledge_gaps_by_category(spark: SparkSession, tables_dir: str) -> DataFram
         (F.sum(F.col("coverage") * F.col("n")) / F.sum(has_words)).alias("mean_coverage"))
 
 
+SOLVED_STATES = ["resolved", "closed"]
+
+
+def suggest_past_resolutions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the solved tickets most like each open one were resolved."""
+    return past_resolutions(current_tickets(spark, tables_dir, ["state", "short_description", "close_notes"]))
+
+
+def past_resolutions(tickets: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
+    """The ``k`` solved tickets nearest to every distinct open description, the later loaded first among equals.
+
+    Tickets without a description take no part, nor do solved ones without closing notes.
+    """
+    def given(field: str) -> Column:
+        return ~is_blank(F.col(field)) & (F.col(field) != UNKNOWN)
+
+    state = F.lower(F.btrim("state", F.lit(" \t\r\n")))
+    tickets = storage.cut_lineage(tickets.where(given("short_description")).withColumn("state", state))
+    # Of tickets with the same description only the first k can be hits.
+    latest = Window.partitionBy("short_description").orderBy(F.desc("loaded_at"), "number")
+    solved = (tickets.where(F.col("state").isin(SOLVED_STATES) & given("close_notes"))
+              .withColumn("place", F.row_number().over(latest)).where(F.col("place") <= k)
+              .select("number", "short_description", "close_notes", (-F.unix_micros("loaded_at")).alias("age")))
+    asked = tickets.where(~F.col("state").isin([*SOLVED_STATES, "canceled"])).select("short_description").distinct()
+    # Single precision would tell apart distances that are equal.
+    encoder = HashedTokenEncoder(dtype=np.float64)
+    solved, asked = (storage.cut_lineage(embed(spread(side), "short_description", encoder, kind))
+                     for side, kind in ((solved, "document"), (asked, "query")))
+    hits = knn_join(asked, solved, k, query_id="short_description", query_vec="embedding",
+                    corpus_keys=["age", "number"], corpus_vec="embedding")
+    return hits.join(solved.select("number", "close_notes"), "number").select(
+        "short_description", "rank", F.col("number").alias("solved_number"), "close_notes", "distance")
+
+
 # --- logged replies ----------------------------------------------------------
 
 
