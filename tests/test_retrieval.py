@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deskline.operators.chunking import chunk_documents, split_text
 from deskline.operators.embedding import HashedTokenEncoder, embed
-from deskline.operators.knn import knn_join
+from deskline.operators.knn import Vectors, knn_join, search_vectors
 from deskline.operators.prompts import DEFAULT_TEMPLATE, build_context, render_prompt
 
 
@@ -119,6 +121,29 @@ def test_knn_equals_brute_force(spark, strategy):
         assert abs(dist[(a, b)] - d) < 1e-9
 
 
+@pytest.mark.parametrize("scale", [1.0, 1e4])
+def test_search_of_sparse_vectors_takes_bounded_memory(scale):
+    rng, width, n = np.random.default_rng(3), 768, 60_000
+
+    def vectors(rows: int, used: int) -> Vectors:
+        at = [np.sort(rng.choice(200, used, replace=False)).astype(np.int32) for _ in range(rows)]
+        weight = [(scale * rng.random(used)).astype(np.float32) for _ in range(rows)]
+        return Vectors(pa.table({"_width": np.full(rows, width, np.int32), "_at": at, "_weight": weight}))
+
+    asked, corpus = vectors(30, 8), vectors(n, 20)
+    tracemalloc.start()
+    query, rank, row, distance = search_vectors(asked, corpus, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Unfolded at once, the corpus takes 184 MB in single precision, before any copy.
+    assert peak < 180e6
+    dense = corpus.unfolded(np.arange(n), width)[:200].astype(np.float64)
+    for i, vector in enumerate(asked.unfolded(np.arange(30), width)[:200].T.astype(np.float64)):
+        exact = ((dense - vector[:, None]) ** 2).sum(axis=0)
+        assert row[query == i].tolist() == np.argsort(exact, kind="stable")[:3].tolist()
+        assert np.allclose(distance[query == i], np.sort(exact)[:3], rtol=1e-12)
+
+
 def test_context_and_prompt(spark):
     texts = spark.createDataFrame([("t1",), ("t2",)], "short_description string")
     hits = spark.createDataFrame([("t1", 2, "second"), ("t1", 1, "first")],
