@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskline.llm.sharding import lookup_table, with_shard, write_shards
-from deskline.llm.topk import top_k
+from deskline.llm.topk import _Queries, top_k
 from deskline.llm.url_filter import Rule, judge_pages, propagated_scores
 
 RULES = [Rule("allow", "org", "/"), Rule("block", "bad.org", "/"), Rule("allow", "bad.org", "/ok/")]
@@ -84,6 +85,25 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(table.where("false"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("copies", [False, True])
+def test_first_vectors_of_a_search_take_bounded_memory(copies):
+    rng = np.random.default_rng(5)
+    rows = np.repeat(rng.integers(-99, 99, (1, 8)), 3000, axis=0) if copies else rng.integers(-99, 99, (3000, 8))
+    rows = rows[np.argsort(-(rows ** 2).sum(1), kind="stable")]
+    ids = np.arange(3000)
+    queries = _Queries(ids[:2000], rows[:2000], 10)
+    tracemalloc.start()
+    queries.search(ids, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All six million pairs take 144 MB as a table, before it is sorted.
+    assert peak < 120e6
+    for q in (0, 1, 1999):
+        scores = rows @ rows[q]
+        best = [i for i in np.lexsort((ids, -scores)) if i != q][:10]
+        assert queries.found[queries.found["query"] == q]["id"].tolist() == best
+
+
 def test_shards_share_slots_and_keep_most_when_one_leaves():
     names = [f"s{i}" for i in range(12)]
     table = lookup_table(names, 2503)
