@@ -55,6 +55,19 @@ def test_contamination_equals_window_sets(spark, monkeypatch, broadcast_windows)
     assert rows == _expected(docs, items)
 
 
+def test_a_benchmark_too_large_for_its_words_or_hashes_gives_the_same_rows(spark, monkeypatch):
+    # A window takes about 500 bytes with its words, and every executor holds them all.
+    assert decontaminate.BROADCAST_WINDOWS * 500 <= 128 << 20
+    docs = [(1, "a b c " * 9), (2, "so a so"), (2, "so a so"), (3, None), (4, "nothing here"), (5, "b c a " * 5 + "end")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b c " * 5), (2, "so"), (3, "a b c " * 6)], "item_id long, text string")
+    want = sorted(contamination(docs, items).collect())
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
+    assert sorted(contamination(docs, items).collect()) == want
+    monkeypatch.setattr(decontaminate, "BROADCAST_HASHES", 0)
+    assert sorted(contamination(docs, items).collect()) == want
+
+
 def test_large_benchmark_gives_the_same_table(spark, sf001, monkeypatch):
     docs, items = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "benchmark"))
     want = contamination(docs, items)
