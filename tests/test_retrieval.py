@@ -64,6 +64,15 @@ def test_hashed_encoder():
     assert not v[1].any() and not v[2].any()
 
 
+def test_encoder_holds_no_second_copy_of_its_vectors():
+    texts = [f"word{i} and word{i + 1} and more" for i in range(5000)]
+    tracemalloc.start()
+    vectors = HashedTokenEncoder().encode(texts, "query")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * vectors.nbytes
+
+
 def test_embed_column_keeps_nulls(spark):
     df = spark.createDataFrame([("a b",), (None,)], "t string")
     rows = embed(df, "t").collect()
