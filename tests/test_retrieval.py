@@ -153,6 +153,27 @@ def test_search_of_sparse_vectors_takes_bounded_memory(scale):
         assert np.allclose(distance[query == i], np.sort(exact)[:3], rtol=1e-12)
 
 
+def test_search_unfolds_only_coordinates_that_queries_use():
+    rng, width, n = np.random.default_rng(5), 768, 30_000
+    at = np.sort(np.argsort(rng.random((n, width)), axis=1)[:, :12], axis=1).astype(np.int32)
+    at[:, 0] = 0  # one coordinate that all have, beside eleven that few have
+    weight = rng.random((n, 12)).astype(np.float32)
+    weight[7, 3] = np.nan
+    corpus = Vectors(pa.table({"_width": np.full(n, width, np.int32), "_at": list(at), "_weight": list(weight)}))
+    asked = Vectors(pa.table({"_width": np.full(9, width, np.int32), "_at": list(at[5:14]), "_weight": list(weight[20:29])}))
+    search_vectors(asked, corpus, 2)
+    tracemalloc.start()
+    query, _, row, _ = search_vectors(asked, corpus, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Unfolded in all coordinates, the corpus takes 92 MB.
+    assert peak < 20e6
+    dense = corpus.unfolded(np.arange(n), width, np.float64)
+    for i, vector in enumerate(asked.unfolded(np.arange(9), width, np.float64).T):
+        exact = ((dense - vector[:, None]) ** 2).sum(axis=0)
+        assert row[query == i].tolist() == np.argsort(exact, kind="stable")[:2].tolist()
+
+
 def test_context_and_prompt(spark):
     texts = spark.createDataFrame([("t1",), ("t2",)], "short_description string")
     hits = spark.createDataFrame([("t1", 2, "second"), ("t1", 1, "first")],
