@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from deskline.operators import knn
 from deskline.operators.chunking import chunk_documents, split_text
 from deskline.operators.embedding import HashedTokenEncoder, embed
 from deskline.operators.knn import Vectors, knn_join, search_vectors
@@ -174,6 +175,14 @@ def test_search_unfolds_only_coordinates_that_queries_use():
         assert row[query == i].tolist() == np.argsort(exact, kind="stable")[:2].tolist()
 
 
+def test_blocks_of_dense_queries_hold_fewer_rows(spark, monkeypatch):
+    monkeypatch.setattr(knn, "BLOCK_BYTES", 4000)
+    one, many = ([[1.0] * used + [0.0] * (100 - used)] for used in (1, 100))
+    sparse, dense = (spark.createDataFrame([tuple(v)] * 20, "v array<float>") for v in (one, many))
+    assert knn.query_blocks(sparse, "v") == 1
+    assert knn.query_blocks(dense, "v") == 7
+
+
 def test_context_and_prompt(spark):
     texts = spark.createDataFrame([("t1",), ("t2",)], "short_description string")
     hits = spark.createDataFrame([("t1", 2, "second"), ("t1", 1, "first")],
