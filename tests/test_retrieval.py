@@ -80,6 +80,21 @@ def test_embed_column_keeps_nulls(spark):
     assert len(rows[0].embedding) == 768 and rows[1].embedding is None
 
 
+def test_few_texts_are_encoded_at_once(spark):
+    class CountingEncoder:
+        """Gives every text the number of texts it came with."""
+
+        name, dim = "counting", 1
+
+        def encode(self, texts, kind):
+            return np.full((len(texts), 1), len(texts), dtype=np.float32)
+
+    texts = spark.range(2500).coalesce(1).select(F.when(F.col("id") != 7, F.col("id").cast("string")).alias("t"))
+    rows = embed(texts, "t", CountingEncoder()).collect()
+    assert [r.t for r in rows if r.embedding is None] == [None] and len(rows) == 2500
+    assert max(r.embedding[0] for r in rows if r.embedding) <= 1000
+
+
 def _brute(queries, corpus, k):
     out = []
     for qid, qv in queries:
