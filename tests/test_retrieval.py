@@ -169,6 +169,24 @@ def test_search_of_sparse_vectors_takes_bounded_memory(scale):
         assert np.allclose(distance[query == i], np.sort(exact)[:3], rtol=1e-12)
 
 
+def test_search_prepares_few_queries_at_once():
+    rng, width = np.random.default_rng(1), 768
+
+    def vectors(rows: int) -> Vectors:
+        at = [np.sort(rng.choice(width, 12, replace=False)).astype(np.int32) for _ in range(rows)]
+        weight = [np.full(12, 12 ** -0.5, np.float32)] * rows
+        return Vectors(pa.table({"_width": np.full(rows, width, np.int32), "_at": at, "_weight": weight}))
+
+    asked, corpus = vectors(10_000), vectors(200)
+    tracemalloc.start()
+    query, *_ = search_vectors(asked, corpus, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All queries prepared together take 20 MB more.
+    assert peak < 67e6
+    assert np.array_equal(query, np.repeat(np.arange(10_000), 2))
+
+
 def test_search_unfolds_only_coordinates_that_queries_use():
     rng, width, n = np.random.default_rng(5), 768, 30_000
     at = np.sort(np.argsort(rng.random((n, width)), axis=1)[:, :12], axis=1).astype(np.int32)
