@@ -51,3 +51,10 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     assert remove_repeats(docs.where("false")).count() == 0
     with pytest.raises(ValueError, match="bytes or more"):
         remove_repeats(docs, length=50)
+
+
+def test_texts_are_cut_once_where_a_filter_follows(spark):
+    docs = spark.createDataFrame([(1, "a" * 500), (2, "short")], "doc_id long, text string")
+    left = remove_repeats(docs).where("octet_length(kept) > 0")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.doc_id for r in left.collect()] == [2]
