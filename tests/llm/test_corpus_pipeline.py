@@ -35,6 +35,13 @@ def test_one_row_of_every_group_of_copies_outlives_passage_removal(spark, tmp_pa
     assert _rows(corpus_pipeline.without_repeated_passages(spark, kept, str(tmp_path))) == expected
 
 
+def test_a_passage_of_fifty_words_is_cut_wherever_it_stands(spark, tmp_path):
+    passage, short, a, b = " ".join(_text(20, 90).split()[:52])[:390], _text(21, 25), _text(22), _text(23)
+    docs = _docs(spark, [(1, f"{a} {passage} {short}"), (2, f"{passage} {b} {short}"), (3, passage)])
+    kept = corpus_pipeline.without_repeated_passages(spark, docs, str(tmp_path))
+    assert [(key, text.split()) for key, text in _rows(kept)] == [(1, f"{a} {short}".split()), (2, f"{b} {short}".split())]
+
+
 def test_every_row_is_judged_by_its_own_text(spark, tmp_path):
     question, clean, other = _text(10, 20), _text(11), _text(12)
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
