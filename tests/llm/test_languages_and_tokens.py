@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskline.llm.language_id import fit_tagger, identify_languages, words_of
-from deskline.llm.packing import assign, pack_documents
+from deskline.llm.packing import WordTokenizer, assign, pack_documents
 from deskline.llm.token_counts import CountingTransducer, count_tokens
 
 SENTENCES = {
@@ -115,6 +115,18 @@ def test_packed_pieces_hold_every_id_once(spark):
     assert pack_documents(docs.where("false"), path).count() == 0
 
 
+def test_words_have_the_ids_that_the_tokenizer_gives_them():
+    from tokenizers import Tokenizer
+
+    path = _tokenizer("word_bpe_49k.json")
+    texts = ["ÉLÈVE größer... (x) a1b22--c 12,5% ÿß×÷ª²µ", "K Å ẞ İ Σς жук. don't'S a\xa0b c\x85d e\u0301", "a<|b <|endoftext|>X Y<|endoftext|>.", ""]
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    words = WordTokenizer(path)
+    assert [ids.tolist() for _ in range(2) for ids in words.encode_batch(texts)] == 2 * expected
+    assert {"élève".upper().encode().lower(), b"a1b22--c", b"12,5%"} == set(words._encode_plain(
+        ["élève".upper().encode().lower(), b"a1b22--c", "жук".encode(), b"<|x", b"12,5%"])[0])
+
+
 @pytest.mark.parametrize("text, words", [("12 ½ Ⅷ m²", ["m"]), ("½", []), ("Ab½cd Éa", ["ab", "cd", "éa"]), ("a_b1c", ["a", "b", "c"]), (None, [])])
 def test_words_consist_of_letters(text, words):
     assert words_of(text) == words
